@@ -92,3 +92,25 @@ def range_position(col: Column | str, low: float = NORMAL_LOW,
     ``greatest`` would otherwise skip."""
     p = _c(col)
     return _guarded(p, F.least(F.greatest(p - low, F.lit(0.0)), F.lit(span)) / F.lit(span))
+
+
+def reference_terms() -> dict[str, callable]:
+    """The fixed model's additive term of each request feature, in pounds.
+
+    The model is their sum plus 8; ``alcohol_use`` has no term. Each value maps a
+    column (encoded as in training) to the term's value.
+    """
+    def boy(c: Column) -> Column:
+        return F.when(c == "true", F.lit(0.25)).otherwise(F.lit(0.0))
+
+    def smoker(c: Column) -> Column:
+        return F.when(c == "true", F.lit(-0.40)).otherwise(F.lit(0.0))
+
+    return {
+        "is_male": boy,
+        "mother_age": lambda c: (c - 30) * F.lit(0.02),
+        "plurality_category": lambda c: (label_count(c) - 1) * F.lit(-0.5),
+        "gestation_weeks": lambda c: (c - 39) * F.lit(0.30),
+        "cigarette_use_str": smoker,
+        "alcohol_use_str": lambda c: F.lit(0.0),
+    }

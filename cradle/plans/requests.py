@@ -116,3 +116,46 @@ def unseen_request_spellings(spark: SparkSession, source_dir: str) -> DataFrame:
     unmapped = long.where(F.col("v.raw").isNotNull() & F.col("v.bad"))
     return unmapped.groupBy("feature", F.col("v.raw").alias("raw_value")).agg(
         F.count(F.lit(1)).alias("requests"))
+
+
+def serving_skew_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Encode TEST rows as serving requests and compare with how training saw them.
+
+    Each holdout request is derived from its prepared row in the same projection, so
+    the comparison pairs every row with itself (record id and position among repeats)
+    without a join.
+    """
+    from cradle.plans.preparation import prepared_rows
+
+    prepared = prepared_rows(spark, source_dir).where(F.col("data_split") == "TEST")
+    as_request = {
+        "is_male": F.col("is_male"),
+        "mother_age": F.col("mother_age").cast("string"),
+        "plurality": F.col("plurality_category"),
+        "gestation_weeks": F.col("gestation_weeks").cast("string"),
+        "cigarette_use": F.col("cigarette_use_str"),
+        "alcohol_use": F.col("alcohol_use_str"),
+    }
+    encoded = {
+        "is_male": rq.encode_sex(as_request["is_male"]),
+        "mother_age": rq.encode_number(as_request["mother_age"]),
+        "plurality_category": rq.encode_plurality(as_request["plurality"]),
+        "gestation_weeks": rq.encode_number(as_request["gestation_weeks"]),
+        "cigarette_use_str": rq.encode_habit(as_request["cigarette_use"]),
+        "alcohol_use_str": rq.encode_habit(as_request["alcohol_use"]),
+    }
+    differs = None
+    for name, value in encoded.items():
+        trained = F.col(name).cast("double") if name in ("mother_age", "gestation_weeks") \
+            else F.col(name)
+        d = ~value.eqNullSafe(trained)
+        differs = d if differs is None else differs | d
+    served = sv.reference_model(encoded["gestation_weeks"], encoded["mother_age"],
+                                encoded["plurality_category"], encoded["is_male"],
+                                encoded["cigarette_use_str"])
+    trained = sv.reference_model()
+    pred_differs = (served.isNull() != trained.isNull()) | F.coalesce(
+        F.abs(served - trained) > 1e-9, F.lit(False))
+    return prepared.agg(F.count(F.lit(1)).alias("rows"),
+                        F.count_if(differs).alias("encoding_mismatches"),
+                        F.count_if(pred_differs).alias("prediction_mismatches"))
