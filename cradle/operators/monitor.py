@@ -3,10 +3,10 @@ mean per-revision latency percentiles, alerts and incidents.
 
 Windows are tumbling and aligned to the Unix epoch on the request time ``ts``. A
 series is (service_name, revision), a null revision being a series of its own.
-Delivered-twice rows are copies sharing ``log_id``; they are dropped by key within
-each (service, window), which shuffles on (service, window, log_id) so a hot service
-spreads over many tasks, and the following aggregates combine partially before their
-own (small) shuffle.
+Delivered-twice rows are copies sharing ``log_id``; they are dropped as exact copies
+of the projected row (a hash aggregate that shuffles on the whole row, so a hot
+service spreads over many tasks), and the following aggregates combine partially
+before their own (small) shuffle.
 """
 
 from __future__ import annotations
@@ -36,10 +36,14 @@ def response_class(status: Column | str = "status") -> Column:
 
 
 def windowed(log: DataFrame, period: int = DEFAULT_PERIOD) -> DataFrame:
-    """Log rows with ``window_start``, one per ``log_id``."""
+    """Log rows with ``window_start``, one per ``log_id``.
+
+    Rows delivered twice are whole-row copies, so ``distinct`` over the projected
+    columns drops them with a hash aggregate, partially before the shuffle.
+    """
     rows = log.select("log_id", "service_name", "revision", "status", "latency_ms",
                       window_start("ts", period).alias("window_start"))
-    return rows.dropDuplicates(["service_name", "window_start", "log_id"])
+    return rows.distinct()
 
 
 def request_rate(log: DataFrame, period: int = DEFAULT_PERIOD) -> DataFrame:

@@ -41,10 +41,10 @@ def match_responses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each distinct request with its response count, first arrival, round trip and
     the earliest decodable prediction.
 
-    Responses are reduced per request before the join; both sides are then
-    partitioned by ``request_id``, so the join adds no shuffle of its own.
+    Responses are reduced to one row per request before the join, so the join moves
+    at most one row per request from each side.
     """
-    req = requests_once(spark, source_dir).select("request_id", "endpoint_id", "sent_at")
+    req = requests_once(spark, source_dir, ("request_id", "endpoint_id", "sent_at"))
     d = decoded_responses(spark, source_dir)
     first_usable = F.min(F.when(F.col("decoded"), F.struct("received_at", "prediction")))
     per_request = d.groupBy("request_id").agg(

@@ -24,10 +24,16 @@ def routed_requests(spark: SparkSession, source_dir: str, percent: float = 100.0
     return ro.route(requests_once(spark, source_dir), shares)
 
 
+def _routed_ids(spark: SparkSession, source_dir: str, percent: float,
+                targets: dict[str, str] | None) -> DataFrame:
+    shares = traffic_shares(spark, source_dir, percent, targets)
+    return ro.route(requests_once(spark, source_dir, ("request_id", "endpoint_id")), shares)
+
+
 def route_requests(spark: SparkSession, source_dir: str, percent: float = 100.0,
                    targets: dict[str, str] | None = None) -> DataFrame:
     """Every distinct request assigned to one deployment of its endpoint."""
-    return routed_requests(spark, source_dir, percent, targets).select(
+    return _routed_ids(spark, source_dir, percent, targets).select(
         "request_id", "endpoint_id", "bucket", "deployed_model_id")
 
 

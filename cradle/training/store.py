@@ -26,7 +26,7 @@ def save(spark: SparkSession, model, root: str, framework: str,
     if isinstance(model, WideDeepModel):
         model.save(spark, f"{path}/model")
     else:
-        model.pipeline.write().overwrite().save(f"{path}/model")
+        model.pipeline.write().save(f"{path}/model")
     row = (version, model.kind, framework, json.dumps(metrics), f"{path}/model",
            datetime.now(timezone.utc))
     spark.createDataFrame([row], "version string, kind string, framework string, "

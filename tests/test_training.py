@@ -80,7 +80,7 @@ def test_wide_deep_learns_and_reloads(spark):
     params = wd.WideDeepParams(hidden=(16, 8, 4), passes=5, batch_size=16)
     model = wd.fit(train, params, partitions=4)
     again = wd.fit(train, params, partitions=4)
-    assert np.allclose(model.theta, again.theta)
+    assert np.array_equal(model.theta, again.theta)
     test = df.where("data_split = 'TEST'")
     scored = model.transform(test).toPandas()
     mae = np.mean(np.abs(scored.weight_pounds - scored.prediction))
