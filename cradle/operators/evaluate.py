@@ -37,22 +37,25 @@ def r2(mse: Column, variance: Column) -> Column:
 
 def regression_metrics(df: DataFrame, label: str = "weight_pounds",
                        prediction: str = "prediction", by: Sequence[str] = ("data_split",),
-                       exact_median: bool = True, median_accuracy: int = 10000) -> DataFrame:
+                       median: str = "exact", median_accuracy: int = 10000) -> DataFrame:
     """rows, MAE, MSE, RMSE, R² against the group's population variance, median |e|.
 
-    ``exact_median`` uses ``median`` (linear interpolation, which buffers each group's
-    values); otherwise ``percentile_approx`` keeps a bounded sketch per group.
+    ``median``: "exact" finds the exact median (mean of the two middle values for an
+    even count) in two passes with bounded memory (see ``quantiles``); "approx" keeps
+    one bounded sketch per group, in a single pass; "none" leaves it null.
     """
+    from cradle.operators.quantiles import exact_quantile
+
     e = _err(label, prediction)
-    median = (F.median(F.abs(e)) if exact_median
-              else F.percentile_approx(F.abs(e), 0.5, median_accuracy))
-    agg = df.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.avg(F.abs(e)).alias("mean_absolute_error"),
-        F.avg(e * e).alias("mean_squared_error"),
-        F.var_pop(label).alias("__var"),
-        median.cast("double").alias("median_absolute_error"),
-    )
+    sums = [F.count(F.lit(1)).alias("rows"), F.avg(F.abs(e)).alias("mean_absolute_error"),
+            F.avg(e * e).alias("mean_squared_error"), F.var_pop(label).alias("__var")]
+    if median == "exact":
+        agg = exact_quantile(df, F.abs(e), 0.5, by, name="median_absolute_error",
+                             extra=sums, carry=(label, prediction))
+    else:
+        med = (F.percentile_approx(F.abs(e), 0.5, median_accuracy).cast("double")
+               if median == "approx" else F.lit(None).cast("double"))
+        agg = df.groupBy(*by).agg(*sums, med.alias("median_absolute_error"))
     return agg.select(
         *by, "rows", "mean_absolute_error", "mean_squared_error",
         F.sqrt("mean_squared_error").alias("root_mean_squared_error"),

@@ -88,3 +88,23 @@ def test_gate_is_strict(spark):
     r2 = spark.createDataFrame([(0.35,), (0.36,)], "v double")
     assert [r[0] for r in r2.select(ev.passes(F.col("v"), "r2_score")).collect()] == [
         False, True]
+
+
+def test_two_pass_quantile_is_exact(spark):
+    import numpy as np
+
+    from cradle.operators.quantiles import exact_quantile
+
+    rng = np.random.default_rng(5)
+    vals = np.round(rng.exponential(1.0, 50000), 3)
+    grp = rng.choice(["a", "b", "c"], vals.size, p=[0.8, 0.15, 0.05])
+    rows = [(str(g), float(v)) for g, v in zip(grp, vals)] + [("d", 1.5)] + [("e", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    for q in (0.0, 0.5, 0.99, 1.0):
+        got = {r["g"]: r["quantile"] for r in
+               exact_quantile(df, "v", q, ("g",), accuracy=500).collect()}
+        want = {r["g"]: r["p"] for r in
+                df.groupBy("g").agg(F.percentile("v", F.lit(q)).alias("p")).collect()}
+        assert set(got) == set(want)
+        for k, w in want.items():
+            assert (got[k] is None and w is None) or got[k] == pytest.approx(w, abs=1e-12)
