@@ -79,12 +79,22 @@ def _series_quantile(latency: Column, q: float, approx: bool, accuracy: int) ->
 
 def per_series(w: DataFrame, q: float = DEFAULT_Q, approx: bool = False,
                accuracy: int = 10000) -> DataFrame:
-    """Per series and window: requests, 4xx count and the latency quantile."""
+    """Per series and window: requests, 4xx count and the latency quantile.
+
+    The exact quantile is found in two passes with bounded memory per task (see
+    ``quantiles``), so a very busy series in one window never has all of its
+    latencies held by one task; ``approx`` uses one bounded sketch per series instead.
+    """
+    from cradle.operators.quantiles import exact_quantile
+
     is_4xx = F.coalesce(F.col("status").between(400, 499), F.lit(False))
-    return w.groupBy("service_name", "revision", "window_start").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count_if(is_4xx).alias("errors_4xx"),
-        _series_quantile(F.col("latency_ms"), q, approx, accuracy).alias("quantile"))
+    counts = [F.count(F.lit(1)).alias("requests"), F.count_if(is_4xx).alias("errors_4xx")]
+    keys = ("service_name", "revision", "window_start")
+    if approx:
+        return w.groupBy(*keys).agg(
+            *counts, _series_quantile(F.col("latency_ms"), q, True, accuracy).alias("quantile"))
+    return exact_quantile(w, "latency_ms", q, keys, name="quantile", extra=counts,
+                          carry=("status",))
 
 
 def latency_quantile_mean(log: DataFrame, period: int = DEFAULT_PERIOD,

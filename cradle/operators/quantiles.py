@@ -5,8 +5,9 @@ a first pass builds a quantile sketch per group (``percentile_approx``, whose ra
 error is at most n / accuracy) and takes two bracketing values, ``lo`` and ``hi``,
 whose ranks straddle the wanted rank with a margin larger than that error. A second
 pass counts the values below ``lo`` and gathers only those in ``[lo, hi]``, about
-6 n / accuracy of them; sorting that band gives the exact order statistics, and the
-quantile is interpolated linearly at position q (n - 1), as ``percentile`` does.
+6 n / accuracy of them (groups of at most ``accuracy`` values are gathered whole);
+sorting that band gives the exact order statistics, and the quantile is interpolated
+linearly at position q (n - 1), as ``percentile`` does.
 
 Groups whose band would miss the wanted rank (which the sketch's guarantee rules out)
 fall back to ``percentile`` for that group alone.
@@ -24,25 +25,56 @@ from cradle.operators.rollout import small
 DEFAULT_ACCURACY = 100_000
 
 
-def band_bounds(values: DataFrame, by: Sequence[str], q: float,
+def band_bounds(values: DataFrame, by: Sequence[str], qs: Sequence[float],
                 accuracy: int = DEFAULT_ACCURACY, extra: Sequence[Column] = ()) -> DataFrame:
-    """Per group: n, and sketch values bracketing rank q (n - 1) by 3 n / accuracy,
-    plus any ``extra`` aggregates computed in the same pass."""
+    """Per group: n, and for each q sketch values ``__lo_i`` and ``__hi_i`` bracketing
+    rank q (n - 1) by 3 n / accuracy, plus any ``extra`` aggregates of the same pass."""
     margin = 3.0 / accuracy
-    probs = [max(0.0, q - margin), min(1.0, q + margin)]
+    probs = [p for q in qs for p in (max(0.0, q - margin), min(1.0, q + margin))]
     bounds = values.groupBy(*by).agg(
         F.count("__v").alias("__n"),
         F.percentile_approx("__v", probs, accuracy).alias("__b"), *extra)
     names = [c for c in bounds.columns if c not in (*by, "__n", "__b")]
-    return bounds.select(*by, "__n", F.col("__b")[0].alias("__lo"),
-                         F.col("__b")[1].alias("__hi"), *names)
+    ends = []
+    for i in range(len(qs)):
+        ends += [F.col("__b")[2 * i].alias(f"__lo_{i}"), F.col("__b")[2 * i + 1].alias(f"__hi_{i}")]
+    return bounds.select(*by, "__n", *ends, *names)
 
 
-def exact_quantile(df: DataFrame, value: Column | str, q: float, by: Sequence[str] = (),
-                   accuracy: int = DEFAULT_ACCURACY, name: str = "quantile",
-                   extra: Sequence[Column] = (), carry: Sequence[str] = ()) -> DataFrame:
-    """Per group of ``by``: the exact linearly interpolated quantile ``q`` of non-null
-    ``value``, computed in two passes with bounded memory per task.
+def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
+                  how: str = "inner") -> DataFrame:
+    """Join on group keys where a null key matches a null key (a group of its own)."""
+    renamed = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
+                           *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(renamed[f"__r_{k}"])
+        cond = c if cond is None else cond & c
+    out = left.join(renamed, cond, how)
+    return out if how in ("left_semi", "left_anti") else out.drop(
+        *[f"__r_{k}" for k in keys])
+
+
+def _pick(q: float, i: int) -> tuple[Column, Column]:
+    pos = F.lit(float(q)) * (F.col("__n") - 1)
+    k = F.floor(pos).cast("long")
+    frac = pos - k
+    j = (k - F.col(f"__below_{i}")).cast("int")
+    band = F.col(f"__band_{i}")
+    size = F.size(band)
+    ok = (F.col("__n") == 0) | ((j >= 0) & ((j + 1 < size) | ((frac == 0) & (j < size))))
+    # Element indices start at 1; a band that missed the rank gives no index at all.
+    lower = F.when(j >= 0, F.try_element_at(band, j + 1))
+    upper = F.when((frac > 0) & (j >= 0), F.try_element_at(band, j + 2)).otherwise(lower)
+    return F.when((F.col("__n") > 0) & ok, lower + frac * (upper - lower)), ok
+
+
+def exact_quantiles(df: DataFrame, value: Column | str, qs: Sequence[float],
+                    names: Sequence[str], by: Sequence[str] = (),
+                    accuracy: int = DEFAULT_ACCURACY, extra: Sequence[Column] = (),
+                    carry: Sequence[str] = ()) -> DataFrame:
+    """Per group of ``by``: the exact linearly interpolated quantiles ``qs`` of non-null
+    ``value`` (columns ``names``), computed in two passes with bounded memory per task.
 
     ``extra`` aggregates (over all rows of the group, including null values) ride
     along in the first pass, with ``carry`` naming the input columns they read. The
@@ -54,31 +86,41 @@ def exact_quantile(df: DataFrame, value: Column | str, q: float, by: Sequence[st
     values = df.select(*by, *carry, v.cast("double").alias("__v"))
     if not by:
         values = values.withColumn("__all", F.lit(0))
-    bounds = band_bounds(values, keys, q, accuracy, extra)
+    bounds = band_bounds(values, keys, qs, accuracy, extra)
+    ends = [c for i in range(len(qs)) for c in (f"__lo_{i}", f"__hi_{i}")]
     values = values.where(F.col("__v").isNotNull()).select(*keys, "__v")
-    joined = values.join(small(bounds.select(*keys, "__n", "__lo", "__hi")), keys)
-    inside = F.col("__v").between(F.col("__lo"), F.col("__hi"))
-    band = joined.groupBy(*keys).agg(
-        F.first("__n").alias("__n"),
-        F.count_if(F.col("__v") < F.col("__lo")).alias("__below"),
-        F.array_sort(F.collect_list(F.when(inside, F.col("__v")))).alias("__band"))
-    pos = F.lit(float(q)) * (F.col("__n") - 1)
-    k = F.floor(pos).cast("long")
-    frac = pos - k
-    i = (k - F.col("__below")).cast("int")
-    size = F.size("__band")
-    ok = (i >= 0) & ((i + 1 < size) | ((frac == 0) & (i < size)))
-    lower = F.try_element_at("__band", i + 1)
-    upper = F.when(frac > 0, F.try_element_at("__band", i + 2)).otherwise(lower)
-    picked = band.select(*keys, F.when(ok, lower + frac * (upper - lower)).alias(name),
+    joined = _join_on_keys(values, small(bounds.select(*keys, "__n", *ends)), keys)
+    aggs = [F.first("__n").alias("__n")]
+    # A group of at most ``accuracy`` values is gathered whole; above that, the rank
+    # margin of the bracket (2 n / accuracy) exceeds the one-row rounding of the ranks.
+    whole = F.col("__n") <= accuracy
+    for i in range(len(qs)):
+        lo, hi = F.col(f"__lo_{i}"), F.col(f"__hi_{i}")
+        keep = whole | F.col("__v").between(lo, hi)
+        aggs += [F.count_if(~whole & (F.col("__v") < lo)).alias(f"__below_{i}"),
+                 F.array_sort(F.collect_list(F.when(keep, F.col("__v")))).alias(f"__band_{i}")]
+    band = joined.groupBy(*keys).agg(*aggs)
+    picks = [_pick(q, i) for i, q in enumerate(qs)]
+    ok = None
+    for _, good in picks:
+        ok = good if ok is None else ok & good
+    picked = band.select(*keys, *[val.alias(n) for (val, _), n in zip(picks, names)],
                          ok.alias("__ok"))
-    extras = [c for c in bounds.columns if c not in (*keys, "__n", "__lo", "__hi")]
-    picked = (bounds.select(*keys, *extras).join(picked, keys, "left")
+    extras = [c for c in bounds.columns if c not in (*keys, "__n", *ends)]
+    picked = (_join_on_keys(bounds.select(*keys, *extras), picked, keys, "left")
               .withColumn("__ok", F.coalesce("__ok", F.lit(True))).cache())
     missed = picked.where(~F.col("__ok")).select(*keys)
     if missed.limit(1).count():
-        fallback = (values.join(missed, keys, "left_semi").groupBy(*keys)
-                    .agg(F.percentile("__v", F.lit(float(q))).alias("__fb")))
-        picked = picked.join(fallback, keys, "left").withColumn(
-            name, F.coalesce(F.col(name), F.col("__fb")))
-    return picked.select(*by, *extras, name)
+        fallback = _join_on_keys(values, missed, keys, "left_semi").groupBy(*keys).agg(
+            *[F.percentile("__v", F.lit(float(q))).alias(f"__fb_{i}") for i, q in enumerate(qs)])
+        picked = _join_on_keys(picked, fallback, keys, "left")
+        for i, n in enumerate(names):
+            picked = picked.withColumn(n, F.coalesce(F.col(n), F.col(f"__fb_{i}")))
+    return picked.select(*by, *extras, *names)
+
+
+def exact_quantile(df: DataFrame, value: Column | str, q: float, by: Sequence[str] = (),
+                   accuracy: int = DEFAULT_ACCURACY, name: str = "quantile",
+                   extra: Sequence[Column] = (), carry: Sequence[str] = ()) -> DataFrame:
+    """One exact quantile per group; see :func:`exact_quantiles`."""
+    return exact_quantiles(df, value, [q], [name], by, accuracy, extra, carry)

@@ -62,22 +62,26 @@ def match_responses(spark: SparkSession, source_dir: str) -> DataFrame:
 def serving_quality_by_model(spark: SparkSession, source_dir: str,
                              exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """Hourly responses, OK statuses, decoded answers, latency p50/p99 and mean
-    prediction per deployed model. ``exact=False`` swaps the exact percentiles for
-    bounded sketches on very large hours."""
-    d = decoded_responses(spark, source_dir)
-    lat = F.col("latency_ms")
-
-    def pct(q: float):
-        if exact:
-            return F.percentile(lat, F.lit(q))
-        return F.percentile_approx(lat, q, accuracy).cast("double")
+    prediction per deployed model. The exact percentiles take two passes with bounded
+    memory per task; ``exact=False`` uses one bounded sketch per group instead."""
+    from cradle.operators.quantiles import exact_quantiles
 
-    agg = d.groupBy("deployed_model_id", F.date_trunc("hour", "received_at").alias("hour")).agg(
-        F.count(F.lit(1)).alias("responses"),
-        F.count_if(F.col("http_status") == 200).alias("ok_status"),
-        F.count_if("decoded").alias("decoded"),
-        pct(0.5).alias("p50_latency_ms"), pct(0.99).alias("p99_latency_ms"),
-        F.avg("prediction").alias("mean_prediction"))
+    d = decoded_responses(spark, source_dir).withColumn(
+        "hour", F.date_trunc("hour", "received_at"))
+    lat = F.col("latency_ms")
+    counts = [F.count(F.lit(1)).alias("responses"),
+              F.count_if(F.col("http_status") == 200).alias("ok_status"),
+              F.count_if("decoded").alias("decoded"),
+              F.avg("prediction").alias("mean_prediction")]
+    by = ("deployed_model_id", "hour")
+    if exact:
+        agg = exact_quantiles(d, lat, [0.5, 0.99], ["p50_latency_ms", "p99_latency_ms"], by,
+                              extra=counts, carry=("http_status", "decoded", "prediction"))
+    else:
+        agg = d.groupBy(*by).agg(
+            *counts, F.percentile_approx(lat, 0.5, accuracy).cast("double")
+            .alias("p50_latency_ms"),
+            F.percentile_approx(lat, 0.99, accuracy).cast("double").alias("p99_latency_ms"))
     return agg.select("deployed_model_id", "hour", "responses", "ok_status", "decoded",
                       (F.col("responses") - F.col("decoded")).alias("decode_failures"),
                       "p50_latency_ms", "p99_latency_ms", "mean_prediction")

@@ -108,3 +108,18 @@ def test_two_pass_quantile_is_exact(spark):
         assert set(got) == set(want)
         for k, w in want.items():
             assert (got[k] is None and w is None) or got[k] == pytest.approx(w, abs=1e-12)
+
+
+def test_two_pass_quantile_large_and_small_groups(spark):
+    from cradle.operators.quantiles import exact_quantiles
+
+    rows = [("big", float(i % 997)) for i in range(30000)] + [("tiny", 1.0), ("tiny", 5.0),
+                                                              ("tiny", 9.0)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(4)
+    got = {r["g"]: (r["a"], r["b"]) for r in
+           exact_quantiles(df, "v", [0.5, 0.99], ["a", "b"], ("g",), accuracy=200).collect()}
+    want = {r["g"]: (r["a"], r["b"]) for r in df.groupBy("g").agg(
+        F.percentile("v", F.lit(0.5)).alias("a"), F.percentile("v", F.lit(0.99)).alias("b"))
+        .collect()}
+    for k in want:
+        assert got[k] == pytest.approx(want[k], abs=1e-9)
