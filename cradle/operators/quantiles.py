@@ -20,8 +20,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cradle.operators.rollout import small
-
 DEFAULT_ACCURACY = 100_000
 
 
@@ -89,7 +87,9 @@ def exact_quantiles(df: DataFrame, value: Column | str, qs: Sequence[float],
     bounds = band_bounds(values, keys, qs, accuracy, extra)
     ends = [c for i in range(len(qs)) for c in (f"__lo_{i}", f"__hi_{i}")]
     values = values.where(F.col("__v").isNotNull()).select(*keys, "__v")
-    joined = _join_on_keys(values, small(bounds.select(*keys, "__n", *ends)), keys)
+    # One small row per group; adaptive execution broadcasts it from its measured size,
+    # and keeps a shuffle join when there are very many groups.
+    joined = _join_on_keys(values, bounds.select(*keys, "__n", *ends), keys)
     aggs = [F.first("__n").alias("__n")]
     # A group of at most ``accuracy`` values is gathered whole; above that, the rank
     # margin of the bracket (2 n / accuracy) exceeds the one-row rounding of the ranks.
