@@ -193,3 +193,26 @@ def incidents(log: DataFrame, period: int = ALERT_PERIOD,
     return inc.select("service_name", "kind", "started_at",
                       (F.col("last") + F.expr(f"INTERVAL {int(period)} SECONDS")).alias("ended_at"),
                       "windows", F.col("peak").cast("double"), fired.alias("fired"))
+
+
+def ingestion_lateness(log: DataFrame, allowed_seconds: int = 600) -> DataFrame:
+    """Per service and hour of request time: rows (one per log_id), rows arriving
+    more than ``allowed_seconds`` after their request time, their share, and the
+    exact median and 99th percentile of the arrival delay in seconds.
+
+    This is the evidence for choosing a stream's lateness allowance: rows beyond it
+    may be dropped by the streaming jobs.
+    """
+    from cradle.operators.quantiles import exact_quantiles
+
+    once = log.select("log_id", "service_name", "ts", "ingested_at").distinct()
+    delay = (F.unix_micros("ingested_at") - F.unix_micros("ts")) / F.lit(1e6)
+    rows = once.select("service_name", F.date_trunc("hour", "ts").alias("hour"),
+                       delay.alias("delay_s"))
+    late = F.col("delay_s") > allowed_seconds
+    counts = [F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late_rows")]
+    out = exact_quantiles(rows, "delay_s", [0.5, 0.99], ["p50_delay_s", "p99_delay_s"],
+                          ("service_name", "hour"), extra=counts, carry=("delay_s",))
+    return out.select("service_name", "hour", "rows", "late_rows",
+                      (F.col("late_rows") / F.col("rows")).alias("late_share"),
+                      "p50_delay_s", "p99_delay_s")

@@ -60,3 +60,9 @@ def monitor_service_windows(spark: SparkSession, source_dir: str,
                             period: int = mon.DEFAULT_PERIOD) -> DataFrame:
     """The dashboard's window table, replaced on each run."""
     return save(mon.service_windows(_log(spark, source_dir), period), WINDOWS_TABLE)
+
+
+def ingestion_lateness_report(spark: SparkSession, source_dir: str,
+                              allowed_seconds: int = 600) -> DataFrame:
+    """How late log rows arrive, per service and hour, against the stream allowance."""
+    return mon.ingestion_lateness(_log(spark, source_dir), allowed_seconds)
