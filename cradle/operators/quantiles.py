@@ -15,11 +15,15 @@ fall back to ``percentile`` for that group alone.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cradle.session import shared_path
+
+
 DEFAULT_ACCURACY = 100_000
 
 
@@ -76,8 +80,7 @@ def exact_quantiles(df: DataFrame, value: Column | str, qs: Sequence[float],
 
     ``extra`` aggregates (over all rows of the group, including null values) ride
     along in the first pass, with ``carry`` naming the input columns they read. The
-    per-group result (one small row per group) is computed when this is called and
-    cached, so the check for groups needing the fallback costs no extra pass.
+    per-group result is computed when this is called and written as a small table.
     """
     keys = list(by) or ["__all"]
     v = F.col(value) if isinstance(value, str) else value
@@ -107,12 +110,21 @@ def exact_quantiles(df: DataFrame, value: Column | str, qs: Sequence[float],
     picked = band.select(*keys, *[val.alias(n) for (val, _), n in zip(picks, names)],
                          ok.alias("__ok"))
     extras = [c for c in bounds.columns if c not in (*keys, "__n", *ends)]
-    picked = (_join_on_keys(bounds.select(*keys, *extras), picked, keys, "left")
-              .withColumn("__ok", F.coalesce("__ok", F.lit(True))).cache())
+    # One small row per group, written below the shared folder: both passes run once,
+    # later reads come from storage (which also survives the loss of executors), and
+    # no cached data stays behind in the session.
+    spark = df.sparkSession
+    path = shared_path(spark, "quantiles", uuid.uuid4().hex)
+    (_join_on_keys(bounds.select(*keys, *extras), picked, keys, "left")
+     .withColumn("__ok", F.coalesce("__ok", F.lit(True))).write.parquet(path))
+    picked = spark.read.parquet(path)
+    # Groups whose band missed the rank (ruled out by the sketch's guarantee) get the
+    # plain exact percentile.
     missed = picked.where(~F.col("__ok")).select(*keys)
     if missed.limit(1).count():
         fallback = _join_on_keys(values, missed, keys, "left_semi").groupBy(*keys).agg(
-            *[F.percentile("__v", F.lit(float(q))).alias(f"__fb_{i}") for i, q in enumerate(qs)])
+            *[F.percentile("__v", F.lit(float(q))).alias(f"__fb_{i}")
+              for i, q in enumerate(qs)])
         picked = _join_on_keys(picked, fallback, keys, "left")
         for i, n in enumerate(names):
             picked = picked.withColumn(n, F.coalesce(F.col(n), F.col(f"__fb_{i}")))
