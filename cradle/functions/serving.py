@@ -114,3 +114,16 @@ def reference_terms() -> dict[str, callable]:
         "cigarette_use_str": smoker,
         "alcohol_use_str": lambda c: F.lit(0.0),
     }
+
+
+def utc_hour(ts: Column | str) -> Column:
+    """Start of the UTC hour of an instant, whatever the session time zone."""
+    micros = F.unix_micros(_c(ts))
+    hour = F.lit(3_600_000_000)
+    return F.timestamp_micros(micros - F.pmod(micros, hour))
+
+
+def utc_date(ts: Column | str) -> Column:
+    """UTC calendar date of an instant, whatever the session time zone."""
+    day = F.lit(86_400_000_000)
+    return F.date_from_unix_date(F.floor(F.unix_micros(_c(ts)) / day).cast("int"))

@@ -207,7 +207,9 @@ def ingestion_lateness(log: DataFrame, allowed_seconds: int = 600) -> DataFrame:
 
     once = log.select("log_id", "service_name", "ts", "ingested_at").distinct()
     delay = (F.unix_micros("ingested_at") - F.unix_micros("ts")) / F.lit(1e6)
-    rows = once.select("service_name", F.date_trunc("hour", "ts").alias("hour"),
+    from cradle.functions.serving import utc_hour
+
+    rows = once.select("service_name", utc_hour("ts").alias("hour"),
                        delay.alias("delay_s"))
     late = F.col("delay_s") > allowed_seconds
     counts = [F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late_rows")]

@@ -83,7 +83,7 @@ def request_violation_summary(spark: SparkSession, source_dir: str) -> DataFrame
     def has(rule: str):
         return F.array_contains("violations", rule)
 
-    return v.groupBy("endpoint_id", F.to_date("sent_at").alias("day")).agg(
+    return v.groupBy("endpoint_id", sv.utc_date("sent_at").alias("day")).agg(
         F.count(F.lit(1)).alias("requests"), F.count_if(~F.col("valid")).alias("invalid"),
         F.count_if(has("is_male")).alias("bad_is_male"),
         F.count_if(has("mother_age")).alias("bad_mother_age"),

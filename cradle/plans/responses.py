@@ -67,7 +67,7 @@ def serving_quality_by_model(spark: SparkSession, source_dir: str,
     from cradle.operators.quantiles import exact_quantiles
 
     d = decoded_responses(spark, source_dir).withColumn(
-        "hour", F.date_trunc("hour", "received_at"))
+        "hour", sv.utc_hour("received_at"))
     lat = F.col("latency_ms")
     counts = [F.count(F.lit(1)).alias("responses"),
               F.count_if(F.col("http_status") == 200).alias("ok_status"),

@@ -90,3 +90,26 @@ def test_describe_labels(spark):
         "BOY", "SMOKING", "NO DRINKING", "TWINS(2)")
     assert (b["sex_label"], b["smoking_label"], b["drinking_label"], b["plurality_label"]) == (
         None, "UNKNOWN", "DRINKING", None)
+
+
+def test_utc_day_and_hour_ignore_session_time_zone(spark):
+    from datetime import datetime, timezone
+
+    from pyspark.sql import functions as F
+
+    # 2026-03-02 23:30 UTC is still March 2nd in UTC but 15:30 in Los Angeles.
+    df = spark.createDataFrame([(datetime(2026, 3, 2, 23, 30, tzinfo=timezone.utc),)],
+                               "ts timestamp")
+    got = []
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            row = df.select(F.unix_micros(sv.utc_hour("ts")).alias("h"),
+                            F.unix_date(sv.utc_date("ts")).alias("d")).first()
+            got.append((row["h"], row["d"]))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    hour = int(datetime(2026, 3, 2, 23, tzinfo=timezone.utc).timestamp() * 1_000_000)
+    day = (datetime(2026, 3, 2) - datetime(1970, 1, 1)).days
+    assert got == [(hour, day)] * 3
