@@ -25,7 +25,7 @@ from cradle.llm.text import flat, hash_ranges, steps
 
 LENGTH, ANCHOR = 50, 20
 #: Text whose anchors one group compares.
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 8 << 20
 
 
 def anchored_runs(raw: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -250,7 +250,7 @@ def _earlier(table: pa.Table, _: np.ndarray) -> Iterator[pa.RecordBatch]:
     chosen = chosen[number[group] > 1]
     chosen = chosen[np.argsort(anchor[chosen], kind="stable")]
     place = np.full(len(order), -1)
-    limit, i = 1 << 22, 0
+    limit, i = 1 << 21, 0
     while i < len(chosen):
         # Whole anchors, about ``limit`` bytes at a time.
         j = i + max(1, int(np.searchsorted(np.cumsum(sizes[chosen[i:]]), limit)))

@@ -79,6 +79,15 @@ def _power(name: str, base: int, size: int) -> np.ndarray:
 
 def hash_ranges(raw: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each byte range; equal bytes hash alike wherever they stand."""
+    if len(raw) > 2 * STEP_BYTES and len(starts) > 1:
+        # In parts, to bound the arrays below; ``starts`` must ascend then.
+        out, first = np.empty(len(starts), np.uint64), 0
+        while first < len(starts):
+            last = max(first + 1, int(np.searchsorted(starts, starts[first] + STEP_BYTES)))
+            low, high = starts[first], int(stops[first:last].max())
+            out[first:last] = hash_ranges(raw[low:high], starts[first:last] - low, stops[first:last] - low)
+            first = last
+        return out
     base = 0x5851F42D4C957F2D
     total = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum((raw.astype(np.uint64) + _ODD) * _power("up", base, len(raw)), out=total[1:])
