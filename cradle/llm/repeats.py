@@ -107,7 +107,7 @@ def _join(column: pa.ChunkedArray, kind: type) -> np.ndarray:
 
 
 def _shared_anchors(table: pa.Table, _: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Starts of the runs, by document, whose anchor another document has too."""
+    """Starts of the runs whose anchor another document has too."""
     kind, anchor = _join(table["kinds"], np.uint8), _join(table["anchors"].combine_chunks(), np.uint64)
     doc, start = _join(table["docs"], np.int64), _join(table["starts"], np.int32)
     open_ = kind != KNOWN
@@ -115,11 +115,7 @@ def _shared_anchors(table: pa.Table, _: np.ndarray) -> Iterator[pa.RecordBatch]:
     several[group[kind[open_] == PROBE]] = True
     keep = kind == KNOWN
     keep[open_] = several[group] & (kind[open_] == ASKED)
-    doc, start = doc[keep], start[keep]
-    order = np.argsort(doc, kind="stable")
-    doc, start = doc[order], start[order]
-    first = np.flatnonzero(np.diff(doc, prepend=doc[:1] - 1)) if len(doc) else np.zeros(0, np.int64)
-    yield _batch(doc_id=doc[first], starts=pa.ListArray.from_arrays(pa.array(np.append(first, len(doc)).astype(np.int32)), pa.array(start)))
+    yield _batch(doc_id=doc[keep], start=start[keep])
 
 
 def _cut_outs(buckets: int):
@@ -332,8 +328,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     total = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = int(total // GROUP_BYTES) + 1
     anchors = known.mapInArrow(_anchor_rows(buckets), "bucket long, kinds binary, anchors binary, docs binary, starts binary")
-    shared = Staged(map_groups(anchors, "bucket", _shared_anchors, "doc_id long, starts array<int>", 1), "anchors")
-    starts = shared.df.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    shared = Staged(map_groups(anchors, "bucket", _shared_anchors, "doc_id long, start int", 1), "anchors")
+    starts = shared.df.groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
     cut = known.join(starts, "doc_id").mapInArrow(_cut_outs(buckets), _CUT_OUT)
     spans = Staged(map_groups(cut, "bucket", _earlier, "doc_id long, start long, count long", 1), "spans")
     shared.drop()
