@@ -35,9 +35,23 @@ def word_encoder(path: str) -> WordIds:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(path)
-        _encoders[path] = WordIds(lambda words: [x.ids for x in tokenizer.encode_batch_fast(
-            [w.decode() for w in words], add_special_tokens=False)])
+        full, plain = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        # ASCII words skip the normaliser where all it does to them is to lower their case.
+        ascii_text = "".join(map(chr, range(33, 127)))
+        lowers = full.normalizer is not None and full.normalizer.normalize_str(ascii_text) == ascii_text.lower()
+        if lowers:
+            plain.normalizer = None
+
+        def encode(words: list[bytes]) -> list[list[int]]:
+            out: list = [None] * len(words)
+            for tokenizer, own in ((plain, True), (full, False)):
+                at = [i for i, w in enumerate(words) if (lowers and w.isascii()) is own]
+                texts = [words[i].lower().decode() if own else words[i].decode() for i in at]
+                for i, x in zip(at, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+                    out[i] = x.ids
+            return out
+
+        _encoders[path] = WordIds(encode)
     return _encoders[path]
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from itertools import repeat
 
 import numpy as np
 
@@ -15,7 +16,7 @@ class WordIds:
     At most ``limit`` words are remembered; a full memory is emptied, never refused.
     """
 
-    def __init__(self, encode: Callable[[list], list], limit: int = 1_000_000):
+    def __init__(self, encode: Callable[[list], list], limit: int = 1_500_000):
         self.encode, self.limit = encode, limit
         self._clear()
 
@@ -40,14 +41,15 @@ class WordIds:
         for text in texts:
             every.extend(text)
             counts.append(len(text))
-        distinct = set(every)
-        missing = [w for w in distinct if w not in self.at]
-        if len(self.at) + len(missing) > self.limit and self.at:
-            self._clear()
-            missing = list(distinct)
-        if missing:
+        at = np.fromiter(map(self.at.get, every, repeat(-1)), np.int64, len(every))
+        new = np.flatnonzero(at < 0).tolist()
+        if new:
+            missing = list({every[i] for i in new})
+            if len(self.at) + len(missing) > self.limit and self.at:
+                self._clear()
+                missing, new = list(set(every)), range(len(every))
             self._learn(missing)
-        at = np.fromiter(map(self.at.__getitem__, every), np.int64, len(every))
+            at[new] = [self.at[every[i]] for i in new]
         sizes = self.ends[at + 1] - self.ends[at]
         before = np.concatenate([[0], np.cumsum(sizes)])
         places = np.arange(before[-1]) + np.repeat(self.ends[at] - before[:-1], sizes)
