@@ -25,8 +25,8 @@ HABIT_FALSE = ("false", "0", "no")
 PLURALITY_WORDS = {"single": 1, "twins": 2, "triplets": 3, "quadruplets": 4,
                    "quintuplets": 5}
 
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-WHOLE_TEXT = r"^[0-9]+(\.0*)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+WHOLE_TEXT = r"^([0-9]+)(\.0*)?\z"
 
 
 def _c(col: Column | str) -> Column:
@@ -51,17 +51,20 @@ def encode_number(col: Column | str) -> Column:
 
 
 def plurality_count(col: Column | str) -> Column:
-    """Count named by a plurality spelling: "(k)", a leading name, or a whole number."""
+    """Count named by a plurality spelling: "(k)", a leading name, or a whole number.
+
+    Counts are digits without leading zeros, of any length.
+    """
     n = normalized(col)
     inside = F.regexp_extract(n, r"\(([0-9]+)\)", 1)
     word = F.regexp_extract(n, "^(" + "|".join(PLURALITY_WORDS) + ")", 1)
     by_word = None
     for name, count in PLURALITY_WORDS.items():
-        by_word = (F.when(word == name, F.lit(count)) if by_word is None
-                   else by_word.when(word == name, F.lit(count)))
-    return (F.when(inside != "", inside.try_cast("bigint"))
-            .when(word != "", by_word.cast("bigint"))
-            .when(n.rlike(WHOLE_TEXT), n.try_cast("double").cast("bigint")))
+        by_word = (F.when(word == name, F.lit(str(count))) if by_word is None
+                   else by_word.when(word == name, F.lit(str(count))))
+    digits = (F.when(inside != "", inside).when(word != "", by_word)
+              .when(n.rlike(WHOLE_TEXT), F.regexp_extract(n, WHOLE_TEXT, 1)))
+    return F.regexp_replace(digits, "^0+(?=[0-9])", "")
 
 
 def count_label(count: Column | str) -> Column:
@@ -69,9 +72,9 @@ def count_label(count: Column | str) -> Column:
     k = _c(count)
     out = None
     for code, label in PLURALITY_LABELS.items():
-        out = (F.when(k == code, F.lit(label)) if out is None
-               else out.when(k == code, F.lit(label)))
-    return out.otherwise(k.cast("string"))
+        out = (F.when(k == str(code), F.lit(label)) if out is None
+               else out.when(k == str(code), F.lit(label)))
+    return out.otherwise(k)
 
 
 def encode_plurality(col: Column | str) -> Column:

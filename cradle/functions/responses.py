@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 PREFERRED_KEYS = ("value", "prediction", "result", "weight", "output")
 
 _NUMERIC_SCHEMA = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
-_DECIMAL_STRING = r"^[ \t\n\r]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t\n\r]*$"
-_DIGIT_STRING = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
+_DECIMAL_STRING = r"^[ \t\n\r]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t\n\r]*\z"
+_DIGIT_STRING = r"^([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 _JSON_SPACE = r"^[ \t\n\r]+|[ \t\n\r]+$"
 
 

@@ -41,7 +41,7 @@ def regression_metrics(df: DataFrame, label: str = "weight_pounds",
     """rows, MAE, MSE, RMSE, R² against the group's population variance, median |e|.
 
     ``median``: "exact" finds the exact median (mean of the two middle values for an
-    even count) in two passes with bounded memory (see ``quantiles``); "approx" keeps
+    even count) from counts per value (see ``quantiles``); "approx" keeps
     one bounded sketch per group, in a single pass; "none" leaves it null.
     """
     from cradle.operators.quantiles import exact_quantile

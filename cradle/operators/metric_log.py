@@ -25,7 +25,7 @@ COLUMNS = ("mean_absolute_error", "mean_squared_error", "root_mean_squared_error
 # Framework names as written in the output; matching ignores case.
 FRAMEWORKS = ("BQML", "AutoML")
 
-_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def framework_name(col: Column | str) -> Column:
@@ -38,10 +38,11 @@ def framework_name(col: Column | str) -> Column:
 
 
 def metric_number(col: Column | str) -> Column:
-    """Text without surrounding spaces read as a decimal number; else null."""
+    """Text without surrounding spaces read as a finite decimal number; else null."""
     c = F.col(col) if isinstance(col, str) else col
     t = F.trim(c)
-    return F.when(t.rlike(_DECIMAL), t.try_cast("double"))
+    number = F.when(t.rlike(_DECIMAL), t.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def harmonize(log: DataFrame) -> DataFrame:

@@ -1,16 +1,10 @@
-"""Exact quantiles of very large groups with bounded memory per task.
+"""Exact quantiles of groups of any size.
 
-Spark's exact ``percentile`` keeps every distinct value of a group in one task. Here
-a first pass builds a quantile sketch per group (``percentile_approx``, whose rank
-error is at most n / accuracy) and takes two bracketing values, ``lo`` and ``hi``,
-whose ranks straddle the wanted rank with a margin larger than that error. A second
-pass counts the values below ``lo`` and gathers only those in ``[lo, hi]``, about
-6 n / accuracy of them (groups of at most ``accuracy`` values are gathered whole);
-sorting that band gives the exact order statistics, and the quantile is interpolated
-linearly at position q (n - 1), as ``percentile`` does.
-
-Groups whose band would miss the wanted rank (which the sketch's guarantee rules out)
-fall back to ``percentile`` for that group alone.
+Rows are first counted per distinct value, so equal values never travel as rows. The
+counts are range-partitioned and sorted by group and value; each partition's totals tell
+how many rows of a group lie before it, and with them every partition finds the wanted
+ranks among its own values. A large group spreads over many partitions, and no task holds
+more than one of them.
 """
 
 from __future__ import annotations
@@ -18,31 +12,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cradle.session import shared_path
 
 
-DEFAULT_ACCURACY = 100_000
-
-
-def band_bounds(values: DataFrame, by: Sequence[str], qs: Sequence[float],
-                accuracy: int = DEFAULT_ACCURACY, extra: Sequence[Column] = ()) -> DataFrame:
-    """Per group: n, and for each q sketch values ``__lo_i`` and ``__hi_i`` bracketing
-    rank q (n - 1) by 3 n / accuracy, plus any ``extra`` aggregates of the same pass."""
-    margin = 3.0 / accuracy
-    probs = [p for q in qs for p in (max(0.0, q - margin), min(1.0, q + margin))]
-    bounds = values.groupBy(*by).agg(
-        F.count("__v").alias("__n"),
-        F.percentile_approx("__v", probs, accuracy).alias("__b"), *extra)
-    names = [c for c in bounds.columns if c not in (*by, "__n", "__b")]
-    ends = []
-    for i in range(len(qs)):
-        ends += [F.col("__b")[2 * i].alias(f"__lo_{i}"), F.col("__b")[2 * i + 1].alias(f"__hi_{i}")]
-    return bounds.select(*by, "__n", *ends, *names)
-
-
 def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
                   how: str = "inner") -> DataFrame:
     """Join on group keys where a null key matches a null key (a group of its own)."""
@@ -52,87 +27,54 @@ def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
     for k in keys:
         c = left[k].eqNullSafe(renamed[f"__r_{k}"])
         cond = c if cond is None else cond & c
-    out = left.join(renamed, cond, how)
-    return out if how in ("left_semi", "left_anti") else out.drop(
-        *[f"__r_{k}" for k in keys])
-
-
-def _pick(q: float, i: int) -> tuple[Column, Column]:
-    pos = F.lit(float(q)) * (F.col("__n") - 1)
-    k = F.floor(pos).cast("long")
-    frac = pos - k
-    j = (k - F.col(f"__below_{i}")).cast("int")
-    band = F.col(f"__band_{i}")
-    size = F.size(band)
-    ok = (F.col("__n") == 0) | ((j >= 0) & ((j + 1 < size) | ((frac == 0) & (j < size))))
-    # Element indices start at 1; a band that missed the rank gives no index at all.
-    lower = F.when(j >= 0, F.try_element_at(band, j + 1))
-    upper = F.when((frac > 0) & (j >= 0), F.try_element_at(band, j + 2)).otherwise(lower)
-    return F.when((F.col("__n") > 0) & ok, lower + frac * (upper - lower)), ok
+    return left.join(renamed, cond, how).drop(*[f"__r_{k}" for k in keys])
 
 
 def exact_quantiles(df: DataFrame, value: Column | str, qs: Sequence[float],
                     names: Sequence[str], by: Sequence[str] = (),
-                    accuracy: int = DEFAULT_ACCURACY, extra: Sequence[Column] = (),
-                    carry: Sequence[str] = ()) -> DataFrame:
+                    extra: Sequence[Column] = (), carry: Sequence[str] = ()) -> DataFrame:
     """Per group of ``by``: the exact linearly interpolated quantiles ``qs`` of non-null
-    ``value`` (columns ``names``), computed in two passes with bounded memory per task.
+    ``value`` (columns ``names``), as ``percentile`` gives them.
 
-    ``extra`` aggregates (over all rows of the group, including null values) ride
-    along in the first pass, with ``carry`` naming the input columns they read. The
-    per-group result is computed when this is called and written as a small table.
+    ``extra`` aggregates (over all rows of the group, including null values) ride along,
+    with ``carry`` naming the input columns they read. The counts per value are written
+    when this is called; they are the only thing computed twice otherwise.
     """
     keys = list(by) or ["__all"]
     v = F.col(value) if isinstance(value, str) else value
     values = df.select(*by, *carry, v.cast("double").alias("__v"))
     if not by:
         values = values.withColumn("__all", F.lit(0))
-    bounds = band_bounds(values, keys, qs, accuracy, extra)
-    ends = [c for i in range(len(qs)) for c in (f"__lo_{i}", f"__hi_{i}")]
-    values = values.where(F.col("__v").isNotNull()).select(*keys, "__v")
-    # One small row per group; adaptive execution broadcasts it from its measured size,
-    # and keeps a shuffle join when there are very many groups.
-    joined = _join_on_keys(values, bounds.select(*keys, "__n", *ends), keys)
-    aggs = [F.first("__n").alias("__n")]
-    # A group of at most ``accuracy`` values is gathered whole; above that, the rank
-    # margin of the bracket (2 n / accuracy) exceeds the one-row rounding of the ranks.
-    whole = F.col("__n") <= accuracy
-    for i in range(len(qs)):
-        lo, hi = F.col(f"__lo_{i}"), F.col(f"__hi_{i}")
-        keep = whole | F.col("__v").between(lo, hi)
-        aggs += [F.count_if(~whole & (F.col("__v") < lo)).alias(f"__below_{i}"),
-                 F.array_sort(F.collect_list(F.when(keep, F.col("__v")))).alias(f"__band_{i}")]
-    band = joined.groupBy(*keys).agg(*aggs)
-    picks = [_pick(q, i) for i, q in enumerate(qs)]
-    ok = None
-    for _, good in picks:
-        ok = good if ok is None else ok & good
-    picked = band.select(*keys, *[val.alias(n) for (val, _), n in zip(picks, names)],
-                         ok.alias("__ok"))
-    extras = [c for c in bounds.columns if c not in (*keys, "__n", *ends)]
-    # One small row per group, written below the shared folder: both passes run once,
-    # later reads come from storage (which also survives the loss of executors), and
-    # no cached data stays behind in the session.
+    groups = values.groupBy(*keys).agg(F.count("__v").alias("__n"), *extra)
     spark = df.sparkSession
     path = shared_path(spark, "quantiles", uuid.uuid4().hex)
-    (_join_on_keys(bounds.select(*keys, *extras), picked, keys, "left")
-     .withColumn("__ok", F.coalesce("__ok", F.lit(True))).write.parquet(path))
-    picked = spark.read.parquet(path)
-    # Groups whose band missed the rank (ruled out by the sketch's guarantee) get the
-    # plain exact percentile.
-    missed = picked.where(~F.col("__ok")).select(*keys)
-    if missed.limit(1).count():
-        fallback = _join_on_keys(values, missed, keys, "left_semi").groupBy(*keys).agg(
-            *[F.percentile("__v", F.lit(float(q))).alias(f"__fb_{i}")
-              for i, q in enumerate(qs)])
-        picked = _join_on_keys(picked, fallback, keys, "left")
-        for i, n in enumerate(names):
-            picked = picked.withColumn(n, F.coalesce(F.col(n), F.col(f"__fb_{i}")))
-    return picked.select(*by, *extras, *names)
+    (values.where(F.col("__v").isNotNull()).groupBy(*keys, "__v").agg(F.count("*").alias("__c"))
+     .repartitionByRange(*keys, "__v").withColumn("__part", F.spark_partition_id())
+     .write.parquet(path))
+    counts = spark.read.parquet(path)
+    earlier = Window.partitionBy(*keys).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = counts.groupBy(*keys, "__part").agg(F.sum("__c").alias("__c")).select(
+        *keys, "__part", F.coalesce(F.sum("__c").over(earlier), F.lit(0)).alias("__before"))
+    up_to = Window.partitionBy(*keys, "__part").orderBy("__v").rowsBetween(
+        Window.unboundedPreceding, 0)
+    ranked = _join_on_keys(counts, parts, [*keys, "__part"]).withColumn(
+        "__last", F.col("__before") + F.sum("__c").over(up_to))
+    ranked = _join_on_keys(ranked, groups.select(*keys, "__n"), keys)
+    picks, ends = [], []
+    for i, (q, name) in enumerate(zip(qs, names)):
+        at = F.lit(float(q)) * (F.col("__n") - 1)
+        for side, rank in (("lo", F.floor(at)), ("hi", F.ceil(at))):
+            inside = (rank < F.col("__last")) & (rank >= F.col("__last") - F.col("__c"))
+            picks.append(F.max(F.when(inside, F.col("__v"))).alias(f"__{side}_{i}"))
+        lo, hi = F.col(f"__lo_{i}"), F.col(f"__hi_{i}")
+        ends.append((lo + (at - F.floor(at)) * (hi - lo)).alias(name))
+    found = ranked.groupBy(*keys).agg(*picks)
+    extras = [c for c in groups.columns if c not in (*keys, "__n")]
+    return _join_on_keys(groups, found, keys, "left").select(*by, *extras, *ends)
 
 
 def exact_quantile(df: DataFrame, value: Column | str, q: float, by: Sequence[str] = (),
-                   accuracy: int = DEFAULT_ACCURACY, name: str = "quantile",
-                   extra: Sequence[Column] = (), carry: Sequence[str] = ()) -> DataFrame:
+                   name: str = "quantile", extra: Sequence[Column] = (),
+                   carry: Sequence[str] = ()) -> DataFrame:
     """One exact quantile per group; see :func:`exact_quantiles`."""
-    return exact_quantiles(df, value, [q], [name], by, accuracy, extra, carry)
+    return exact_quantiles(df, value, [q], [name], by, extra, carry)

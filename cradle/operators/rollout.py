@@ -1,8 +1,7 @@
 """Rollout: traffic splits per endpoint, request routing and model provenance.
 
-Deployments and registry entries form a small dimension. Joins against it broadcast
-it only after its row count has been checked against ``max_broadcast_rows``; beyond
-that they fall back to a shuffle join, with adaptive skew splitting for hot endpoints.
+Joins against deployments and registry entries leave the choice of broadcast or shuffle
+to adaptive execution, which knows their measured size and splits hot endpoints.
 """
 
 from __future__ import annotations
@@ -10,16 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def traffic_shares(deployments: DataFrame, percent: float = 100.0,
                    targets: dict[str, str] | None = None) -> DataFrame:
     """Share and ``[lo, hi)`` interval of every deployment after a rollout.
@@ -58,10 +47,11 @@ def traffic_shares(deployments: DataFrame, percent: float = 100.0,
         F.col("is_target").desc(), "deployed_model_id")
     running = F.sum("share_percent").over(order.rowsBetween(Window.unboundedPreceding, 0))
     last = F.row_number().over(order) == F.count(F.lit(1)).over(per_endpoint)
-    return shared.select(
+    ends = shared.withColumn("hi", F.when(last, F.lit(100.0)).otherwise(running))
+    # Each interval starts exactly where the one before it ends, whatever was rounded.
+    return ends.select(
         "endpoint_id", "deployed_model_id", "is_target", "share_percent",
-        (running - F.col("share_percent")).alias("lo"),
-        F.when(last, F.lit(100.0)).otherwise(running).alias("hi"))
+        F.coalesce(F.lag("hi").over(order), F.lit(0.0)).alias("lo"), "hi")
 
 
 def request_bucket(request_id: Column | str = "request_id") -> Column:
@@ -73,11 +63,10 @@ def request_bucket(request_id: Column | str = "request_id") -> Column:
 def route(requests: DataFrame, shares: DataFrame) -> DataFrame:
     """Each request joined to the deployment whose interval holds its bucket.
 
-    An equi-join on the endpoint with the interval as a join condition; the shares
-    table is broadcast when small, so the hot endpoint causes no skewed task.
+    An equi-join on the endpoint with the interval as a join condition.
     """
     req = requests.withColumn("bucket", request_bucket())
-    sh = small(shares.select("endpoint_id", F.col("deployed_model_id").alias("__dm"),
+    sh = (shares.select("endpoint_id", F.col("deployed_model_id").alias("__dm"),
                              F.col("lo").alias("__lo"), F.col("hi").alias("__hi")))
     cond = ((req.endpoint_id == sh.endpoint_id) & (F.col("bucket") >= F.col("__lo"))
             & (F.col("bucket") < F.col("__hi")))
@@ -113,8 +102,8 @@ def registered_number(metrics_json: Column | str, key: str) -> Column:
 def stamp_provenance(scored: DataFrame, deployments: DataFrame,
                      registry: DataFrame) -> DataFrame:
     """Attach model id, version, type, registration time and registered MAE."""
-    dep = small(deployments.select("deployed_model_id", "model_id"))
-    reg = small(newest_registry(registry).select(
+    dep = deployments.select("deployed_model_id", "model_id")
+    reg = (newest_registry(registry).select(
         "model_id", "model_version", "model_type", "registration_time",
         registered_number("metrics_json", "mean_absolute_error").alias("registered_mae")))
     return scored.join(dep, "deployed_model_id", "left").join(reg, "model_id", "left")

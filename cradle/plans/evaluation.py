@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from cradle.functions.serving import reference_model
 from cradle.operators import evaluate as ev
-from cradle.operators.rollout import small
 from cradle.plans.preparation import prepared_rows
 
 GATE_MAE = ev.THRESHOLDS["mean_absolute_error"]
@@ -32,7 +31,7 @@ def baseline_model_selection(spark: SparkSession, source_dir: str) -> DataFrame:
         "weight_pounds", "gestation_weeks")
     global_mean = train.agg(F.avg("weight_pounds")).first()[0]
     by_week = train.groupBy("gestation_weeks").agg(F.avg("weight_pounds").alias("__wk"))
-    scored = test.join(small(by_week), "gestation_weeks", "left").select(
+    scored = test.join(by_week, "gestation_weeks", "left").select(
         "weight_pounds",
         F.lit(global_mean).cast("double").alias("global_mean"),
         F.coalesce(F.col("__wk"), F.lit(global_mean)).cast("double").alias("gestation_mean"))

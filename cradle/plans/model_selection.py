@@ -40,11 +40,11 @@ def register_winning_model(spark: SparkSession, source_dir: str,
                            metric: str = ev.DEFAULT_METRIC) -> DataFrame:
     """New registry versions for runs whose winner passes the gate.
 
-    Each passing run's winner becomes the next version of the registered model of its
-    framework (display name as in the registry), carrying its harmonised metrics as
-    JSON, the run id as lineage, and a flag marking it for deployment. Runs are
-    numbered per framework in order of their first log time, so reruns give the same
-    versions.
+    Each passing run's winner becomes the next version of one registered model of its
+    framework: the one registered last (then the smallest id). It carries its harmonised
+    metrics as JSON, the run id as lineage, and a flag marking it for deployment. Runs are
+    numbered in order of their first log time, so reruns give the same versions; days are
+    numbered on their own and added up, so no task holds all runs of a framework.
     """
     metrics = harmonize_metrics(spark, source_dir)
     best = ev.quality_gate(ev.select_best(metrics, metric), metric).where("deploy")
@@ -54,16 +54,23 @@ def register_winning_model(spark: SparkSession, source_dir: str,
                          ["run_id", "best_framework"])
                .join(first_logged, "run_id"))
     reg = table(spark, source_dir, "model_registry")
-    per_type = reg.groupBy("model_type").agg(
+    newest = reg.groupBy("model_type", "model_id").agg(
         F.max(ro.model_version_number()).alias("latest_version"),
-        F.max("display_name").alias("display_name"),
-        F.max("model_id").alias("model_id"))
-    order = Window.partitionBy("best_framework").orderBy("run_logged_at", "run_id")
+        F.max_by("display_name", ro.model_version_number()).alias("display_name"),
+        F.max("registration_time").alias("registered"))
+    order = Window.partitionBy("model_type").orderBy(F.desc_nulls_last("registered"), "model_id")
+    per_type = newest.withColumn("n", F.row_number().over(order)).where("n = 1").drop("n", "registered")
+    winners = winners.withColumn("day", F.to_date("run_logged_at"))
+    before = (Window.partitionBy("best_framework").orderBy("day")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    days = winners.groupBy("best_framework", "day").agg(F.count("*").alias("n")).select(
+        "best_framework", "day", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
+    in_day = Window.partitionBy("best_framework", "day").orderBy("run_logged_at", "run_id")
+    winners = winners.withColumn("place", F.row_number().over(in_day)).join(days, ["best_framework", "day"])
     metrics_json = F.to_json(F.struct(*[F.col(c) for c in ev.METRICS]))
-    out = winners.join(ro.small(per_type), winners.best_framework == per_type.model_type,
-                       "left").select(
+    out = winners.join(per_type, winners.best_framework == per_type.model_type, "left").select(
         "run_id", F.col("best_framework").alias("model_type"), "model_id", "display_name",
-        (F.coalesce("latest_version", F.lit(0)) + F.row_number().over(order))
+        (F.coalesce("latest_version", F.lit(0)) + F.col("earlier") + F.col("place"))
         .cast("string").alias("model_version"),
         F.col("metric"), F.col("best_value"), metrics_json.alias("metrics_json"),
         F.col("run_logged_at").alias("registration_time"),

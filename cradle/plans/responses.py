@@ -90,7 +90,7 @@ def serving_quality_by_model(spark: SparkSession, source_dir: str,
 def canary_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     """Deployed models of one endpoint side by side: traffic, errors, level, bands."""
     d = decoded_responses(spark, source_dir)
-    dep = ro.small(table(spark, source_dir, "deployments")
+    dep = (table(spark, source_dir, "deployments")
                    .select("deployed_model_id", "endpoint_id"))
     p = F.col("prediction")
     b = sv.band(p)

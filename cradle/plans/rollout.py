@@ -48,9 +48,9 @@ def canary_scoring(spark: SparkSession, source_dir: str, percent: float = 100.0,
     encoded = rq.validate_requests(rq.encode_requests(
         routed, keep=("request_id", "endpoint_id", "deployed_model_id")))
     scored = encoded.withColumn("prediction", F.when(F.col("valid"), reference_model()))
-    dep = ro.small(table(spark, source_dir, "deployments").select("deployed_model_id",
+    dep = (table(spark, source_dir, "deployments").select("deployed_model_id",
                                                                    "model_id"))
-    reg = ro.small(ro.newest_registry(table(spark, source_dir, "model_registry")).select(
+    reg = (ro.newest_registry(table(spark, source_dir, "model_registry")).select(
         "model_id", "model_version", "model_type"))
     out = (scored.join(dep, "deployed_model_id", "left").join(reg, "model_id", "left")
            .select("request_id", "endpoint_id", "deployed_model_id", "model_id",

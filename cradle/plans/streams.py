@@ -8,17 +8,18 @@ starting over; the result is the output table read back.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cradle.session import shared_path
+from cradle.session import path_status, shared_path
 from cradle.sources.tables import table_path
 from cradle.streaming import jobs
 
 
-def stream_dirs(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
-    """(output, checkpoint) folders of ``job`` reading ``source``."""
-    tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+def stream_dirs(spark: SparkSession, job: str, source: str | Sequence[str]) -> tuple[str, str]:
+    """(output, checkpoint) folders of ``job`` reading one source or several."""
+    tag = hashlib.sha1((source if isinstance(source, str) else "|".join(source)).encode("utf-8")).hexdigest()[:12]
     base = shared_path(spark, "streams", job, tag)
     return f"{base}/output", f"{base}/checkpoint"
 
@@ -41,25 +42,24 @@ def score_requests_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return score_requests_from(spark, table_path(source_dir, "prediction_requests"))
 
 
-def monitor_windows_from(spark: SparkSession, source: str) -> DataFrame:
+def monitor_windows_from(spark: SparkSession, source: str | Sequence[str]) -> DataFrame:
     """Closed 60-second dashboard windows of the request log under ``source``."""
     output, checkpoint = stream_dirs(spark, "service_windows", source)
     _run(jobs.service_windows(spark, source, output, checkpoint))
     return spark.read.parquet(output)
 
 
-def error_alerts_from(spark: SparkSession, source: str) -> DataFrame:
+def error_alerts_from(spark: SparkSession, source: str | Sequence[str]) -> DataFrame:
     output, checkpoint = stream_dirs(spark, "error_alerts", source)
     _run(jobs.error_alerts(spark, source, output, checkpoint))
     return spark.read.parquet(output)
 
 
-def latency_alerts_from(spark: SparkSession, source: str) -> DataFrame:
+def latency_alerts_from(spark: SparkSession, source: str | Sequence[str]) -> DataFrame:
     output, checkpoint = stream_dirs(spark, "latency_alerts", source)
     _run(jobs.latency_alerts(spark, source, output, checkpoint))
-    try:
-        return spark.read.parquet(output).drop("batch_id")
-    except Exception:
-        return spark.createDataFrame(
-            [], "service_name string, window_start timestamp, p99_latency_ms double, "
-                "run_windows int")
+    schema = ("service_name string, window_start timestamp, p99_latency_ms double, "
+              "run_windows int")
+    if path_status(spark, output) is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(output)

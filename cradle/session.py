@@ -74,3 +74,10 @@ def shared_root(spark: SparkSession) -> str:
 def shared_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared root."""
     return "/".join([shared_root(spark), *parts])
+
+
+def path_status(spark: SparkSession, path: str):
+    """Hadoop's status of a file or folder in any store, or None if there is none."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.getFileStatus(where) if files.exists(where) else None

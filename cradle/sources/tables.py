@@ -7,6 +7,7 @@ apply to each scan.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,9 +104,9 @@ def read_table(spark: SparkSession, source_dir: str, name: str,
 def write_table(df: DataFrame, table: str, location: str) -> str:
     """Replace ``namespace.table`` whole with ``df`` and return its qualified name.
 
-    The namespace is created at ``location`` if absent; the data is written as
-    Parquet below it and registered as a table over that path, so a new session (or
-    a persistent catalog) finds the same table after a restart.
+    The namespace is created at ``location`` if absent. Each replacement is written to a
+    folder of its own, and the table is then registered anew over it with the new schema,
+    so a job that still reads the old version keeps its files.
     """
     spark = df.sparkSession
     namespace, _, name = table.rpartition(".")
@@ -113,11 +114,11 @@ def write_table(df: DataFrame, table: str, location: str) -> str:
         raise ValueError("table must be qualified as namespace.name")
     location = location.rstrip("/")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{location}'")
-    path = f"{location}/{name}"
-    df.write.mode("overwrite").parquet(path)
+    path = f"{location}/{name}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
     qualified = f"`{namespace}`.`{name}`"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet LOCATION '{path}'")
-    spark.sql(f"REFRESH TABLE {qualified}")
+    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
     return f"{namespace}.{name}"
 
 

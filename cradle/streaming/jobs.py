@@ -15,7 +15,6 @@ replayed batch reads the same state and overwrites its own output partition.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,20 +24,27 @@ from pyspark.sql.types import StructType
 
 from cradle.functions import requests as rq
 from cradle.operators import monitor as mon
+from cradle.session import path_status
 from cradle.sources.tables import PREDICTION_REQUESTS, REQUEST_LOG
 
 DEFAULT_LATENESS = "10 minutes"
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def read_stream(spark: SparkSession, path: str, schema: StructType,
+def read_stream(spark: SparkSession, path: str | Sequence[str], schema: StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream over a Parquet folder, or over one Parquet file."""
+    """A file stream over Parquet folders or single Parquet files, in any store."""
+    if not isinstance(path, str):
+        first, *rest = (read_stream(spark, p, schema, max_files_per_trigger) for p in path)
+        for other in rest:
+            first = first.unionByName(other)
+        return first
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isfile(path):
-        folder, name = os.path.split(path)
+    status = path_status(spark, path)
+    if status is not None and status.isFile():
+        folder, _, name = path.rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
@@ -147,11 +153,10 @@ class LatencyRunTracker:
         self.needed = int(duration // period) + 1
 
     def _previous_state(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        try:
-            versions = (spark.read.parquet(self.state).where(F.col("batch_id") < batch_id)
-                        .agg(F.max("batch_id")).first()[0])
-        except Exception:
+        if path_status(spark, self.state) is None:
             return None
+        versions = (spark.read.parquet(self.state).where(F.col("batch_id") < batch_id)
+                    .agg(F.max("batch_id")).first()[0])
         if versions is None:
             return None
         return (spark.read.parquet(self.state).where(F.col("batch_id") == versions)
@@ -186,7 +191,7 @@ class LatencyRunTracker:
         runs.unpersist()
 
 
-def latency_alerts(spark: SparkSession, source: str, output: str, checkpoint: str,
+def latency_alerts(spark: SparkSession, source: str | Sequence[str], output: str, checkpoint: str,
                    max_files_per_trigger: int | None = None, available_now: bool = True,
                    lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
     """Start the sustained-latency alert stream; alerts land in ``output``."""
@@ -199,7 +204,7 @@ def latency_alerts(spark: SparkSession, source: str, output: str, checkpoint: st
     return w.start()
 
 
-def service_windows(spark: SparkSession, source: str, output: str, checkpoint: str,
+def service_windows(spark: SparkSession, source: str | Sequence[str], output: str, checkpoint: str,
                     max_files_per_trigger: int | None = None, available_now: bool = True,
                     lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
     stream = read_stream(spark, source, REQUEST_LOG, max_files_per_trigger)
@@ -207,7 +212,7 @@ def service_windows(spark: SparkSession, source: str, output: str, checkpoint: s
                             checkpoint, available_now)
 
 
-def error_alerts(spark: SparkSession, source: str, output: str, checkpoint: str,
+def error_alerts(spark: SparkSession, source: str | Sequence[str], output: str, checkpoint: str,
                  max_files_per_trigger: int | None = None, available_now: bool = True,
                  lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
     stream = read_stream(spark, source, REQUEST_LOG, max_files_per_trigger)

@@ -3,9 +3,8 @@
 The normal equations are accumulated in one distributed pass: every task forms X'X
 and X'y of its rows in NumPy and emits them as (cell, value) rows, which a Spark
 aggregate sums (partially, before the shuffle). Only the p x p system, p being the
-design width, reaches the driver, where the minimum-norm solution is taken with a
-pseudo-inverse, so collinear indicators (each feature's indicators sum to the
-intercept) are handled exactly.
+design width, reaches the driver, where the minimum-norm solution is taken; collinear
+indicators (each feature's indicators sum to the intercept) are handled exactly.
 """
 
 from __future__ import annotations
@@ -75,14 +74,38 @@ def normal_equations(train: DataFrame, levels: dict[str, list]) -> tuple[np.ndar
     return flat[: p * p].reshape(p, p), flat[p * p:]
 
 
-def solve_min_norm(gram: np.ndarray, xty: np.ndarray, rcond: float = 1e-10) -> np.ndarray:
-    return np.linalg.pinv(gram, rcond=rcond, hermitian=True) @ xty
+def solve_min_norm(columns: list[tuple[str, object]], gram: np.ndarray,
+                   xty: np.ndarray) -> np.ndarray:
+    """Minimum-norm least-squares solution, whatever the number of rows behind it.
+
+    Each category's most frequent level is left out and columns are scaled to length 1, so
+    a level with few rows keeps its weight beside columns with billions. What the data
+    can't tell apart is then taken out of the solution, which makes its norm minimal.
+    """
+    size = np.diag(gram)
+    groups = [[i for i, (n, _) in enumerate(columns) if n == name] for name in CATEGORICAL]
+    groups = [g for g in groups if g]
+    left_out = {max(g, key=lambda i: size[i]) for g in groups}
+    kept = np.array([i for i in range(len(columns)) if i not in left_out])
+    scale = 1 / np.sqrt(np.where(size[kept] > 0, size[kept], 1.0))
+    values, vectors = np.linalg.eigh(gram[np.ix_(kept, kept)] * scale[:, None] * scale)
+    sure = values > 1e-12 * values.max(initial=0)
+    coef = np.zeros(len(columns))
+    coef[kept] = scale * (vectors[:, sure] @ ((vectors[:, sure].T @ (scale * xty[kept])) / values[sure]))
+    # Directions that change no prediction: intercept against all levels of a category,
+    # and those found above.
+    free = np.zeros((len(columns), len(groups) + int((~sure).sum())))
+    for k, g in enumerate(groups):
+        free[0, k], free[g, k] = 1.0, -1.0
+    free[kept, len(groups):] = scale[:, None] * vectors[:, ~sure]
+    return coef - free @ np.linalg.lstsq(free, coef, rcond=None)[0]
 
 
 def fit(train: DataFrame) -> tuple[list[tuple[str, object]], np.ndarray]:
     levels = indicator_levels(train)
     gram, xty = normal_equations(train, levels)
-    return design_columns(levels), solve_min_norm(gram, xty)
+    columns = design_columns(levels)
+    return columns, solve_min_norm(columns, gram, xty)
 
 
 def prediction(columns: list[tuple[str, object]], coef: np.ndarray) -> Column:

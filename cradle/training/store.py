@@ -14,6 +14,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from cradle.session import path_status
 from cradle.training.auto import SparkModel
 from cradle.training.wide_deep import WideDeepModel
 
@@ -37,10 +38,10 @@ def save(spark: SparkSession, model, root: str, framework: str,
 
 def latest(spark: SparkSession, root: str):
     """Metadata row of the newest saved version, or None."""
-    try:
-        versions = spark.read.parquet(f"{root.rstrip('/')}/versions")
-    except Exception:
+    path = f"{root.rstrip('/')}/versions"
+    if path_status(spark, path) is None:
         return None
+    versions = spark.read.parquet(path)
     return versions.orderBy(F.col("version").desc()).first()
 
 

@@ -102,7 +102,7 @@ def test_two_pass_quantile_is_exact(spark):
     df = spark.createDataFrame(rows, "g string, v double").repartition(5)
     for q in (0.0, 0.5, 0.99, 1.0):
         got = {r["g"]: r["quantile"] for r in
-               exact_quantile(df, "v", q, ("g",), accuracy=500).collect()}
+               exact_quantile(df, "v", q, ("g",)).collect()}
         want = {r["g"]: r["p"] for r in
                 df.groupBy("g").agg(F.percentile("v", F.lit(q)).alias("p")).collect()}
         assert set(got) == set(want)
@@ -117,9 +117,22 @@ def test_two_pass_quantile_large_and_small_groups(spark):
                                                               ("tiny", 9.0)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(4)
     got = {r["g"]: (r["a"], r["b"]) for r in
-           exact_quantiles(df, "v", [0.5, 0.99], ["a", "b"], ("g",), accuracy=200).collect()}
+           exact_quantiles(df, "v", [0.5, 0.99], ["a", "b"], ("g",)).collect()}
     want = {r["g"]: (r["a"], r["b"]) for r in df.groupBy("g").agg(
         F.percentile("v", F.lit(0.5)).alias("a"), F.percentile("v", F.lit(0.99)).alias("b"))
         .collect()}
     for k in want:
         assert got[k] == pytest.approx(want[k], abs=1e-9)
+
+
+def test_infinite_metric_is_missing(spark):
+    rows = [("r", "BQML", "mae", "1e999", T0), ("r", "BQML", "mae", "0.5", T1), ("r", "BQML", "mse", "2\n", T0)]
+    got = ml.harmonize(log(spark, rows)).first()
+    assert got["mean_absolute_error"] == 0.5 and got["mean_squared_error"] is None
+
+
+def test_quantiles_of_equal_values(spark):
+    from cradle.operators.quantiles import exact_quantile
+
+    df = spark.range(50_000).select(F.lit(1.5).alias("v"), F.lit(None).cast("string").alias("g"))
+    assert exact_quantile(df, "v", 0.9, ("g",)).first()["quantile"] == 1.5

@@ -113,3 +113,12 @@ def test_utc_day_and_hour_ignore_session_time_zone(spark):
     hour = int(datetime(2026, 3, 2, 23, tzinfo=timezone.utc).timestamp() * 1_000_000)
     day = (datetime(2026, 3, 2) - datetime(1970, 1, 1)).days
     assert got == [(hour, day)] * 3
+
+
+def test_long_counts_and_line_ends(spark):
+    long = "9" * 20
+    df = spark.createDataFrame([(long,), (f"x({long})",), ("2\n",), ("007",), ("0.0",), ("3.0",)], "v string")
+    got = [r[0] for r in df.select(rq.encode_plurality("v")).collect()]
+    assert got == [long, long, None, "7", "0", "Triplets(3)"]
+    ages = spark.createDataFrame([("45\n",), (" 45 ",)], "v string").select(rq.encode_number("v")).collect()
+    assert [r[0] for r in ages] == [None, 45.0]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from cradle.operators import rollout as ro
 from cradle.sources.tables import DEPLOYMENTS
@@ -60,3 +61,14 @@ def test_newest_registry_entry_by_integer_version(spark):
         "model_version", ro.registered_number("metrics_json", "mean_absolute_error")
         .alias("mae")).first()
     assert row["model_version"] == "10" and row["mae"] is None
+
+
+def test_every_bucket_has_one_deployment(spark):
+    """For any percentage and number of deployments, intervals leave no gap or overlap."""
+    n = [(f"d{i}", f"ep{k}", datetime(2026, 1, 1)) for k in range(1, 8) for i in range(k)]
+    buckets = spark.range(10000).select((F.col("id") / F.lit(100.0)).alias("bucket"))
+    for percent in (0.0, 0.1, 3.3, 5.0, 33.3, 66.6, 99.9, 100.0):
+        shares = ro.traffic_shares(deployments(spark, n), percent)
+        hits = shares.join(buckets, (F.col("bucket") >= F.col("lo")) & (F.col("bucket") < F.col("hi")))
+        got = hits.groupBy("endpoint_id").agg(F.count("*"), F.countDistinct("bucket")).collect()
+        assert len(got) == 7 and all(r[1] == r[2] == 10000 for r in got)

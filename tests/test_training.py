@@ -138,3 +138,17 @@ def test_exact_shapley_of_additive_model_is_term_difference(spark):
     assert np.allclose(exact.loc[direct.index, cols].to_numpy(dtype=float),
                        direct[cols].to_numpy(dtype=float), atol=1e-9)
     assert np.allclose(exact.loc[direct.index, "prediction"], direct["prediction"], atol=1e-9)
+
+
+def test_rare_level_keeps_its_effect_beside_billions_of_rows():
+    """Sums scaled up to 1e10 rows; 20 rows of one level all weigh 3."""
+    from cradle.training import least_squares as ls
+    from cradle.training.encoding import CATEGORICAL
+
+    name = CATEGORICAL[0]
+    columns = [("intercept", None), (name, "common"), (name, "rare")]
+    common, rare = 1e10, 20.0
+    gram = np.array([[common + rare, common, rare], [common, common, 0], [rare, 0, rare]])
+    coef = ls.solve_min_norm(columns, gram, np.array([7 * common + 3 * rare, 7 * common, 3 * rare]))
+    assert coef[0] + coef[1] == pytest.approx(7) and coef[0] + coef[2] == pytest.approx(3)
+    assert coef[0] == pytest.approx(coef[1] + coef[2])
