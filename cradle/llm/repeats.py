@@ -177,12 +177,15 @@ def _spans(doc: np.ndarray, start: np.ndarray, count: np.ndarray, buckets: int)
 
 
 def suffix_order(raw: np.ndarray, least: int) -> np.ndarray:
-    """Positions sorted by the ``least`` bytes or more that start there; missing bytes count as 0."""
-    padded = np.concatenate([raw, np.zeros(8, np.uint8)]).astype(np.uint64)
+    """Positions sorted by the ``least`` values or more, of 0 to 256, that start there.
+
+    Values missing at the end count as 0.
+    """
+    padded = np.concatenate([raw, np.zeros(7, raw.dtype)]).astype(np.uint64)
     key = np.zeros(len(raw), np.uint64)
-    for i in range(8):
-        key = (key << np.uint64(8)) | padded[i:i + len(raw)]
-    known = 8
+    for i in range(7):
+        key = (key << np.uint64(9)) | padded[i:i + len(raw)]
+    known = 7
     while True:
         order = np.argsort(key)
         ranked = key[order]
@@ -268,8 +271,9 @@ def _earlier(table: pa.Table, _: np.ndarray) -> Iterator[pa.RecordBatch]:
 def _compare(raw: np.ndarray, at: np.ndarray, sizes: np.ndarray, count: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Whether a smaller document has each window of these cut-outs, and the windows before each."""
     first = np.cumsum(sizes + 1) - sizes - 1
-    joined = np.zeros(int((sizes + 1).sum()), np.uint8)
-    joined[ragged(first, sizes)] = raw[ragged(at, sizes)]
+    # A 0 ends each cut-out, and bytes count from 1, so a string with zeros isn't taken for an end.
+    joined = np.zeros(int((sizes + 1).sum()), np.uint16)
+    joined[ragged(first, sizes)] = raw[ragged(at, sizes)].astype(np.uint16) + 1
     order = suffix_order(joined, LENGTH)
     apart = prefix_groups(joined, order, LENGTH)
     owner = np.full(len(joined), np.iinfo(np.int64).max)

@@ -32,7 +32,7 @@ RECORD_SCHEMA = (
 def link_copies(records: DataFrame, record_id: str, payload: str, least_bytes: int = 100) -> DataFrame:
     """Add ``payload_digest`` and, for later copies of a payload, ``refers_to``.
 
-    Of the records with equal payloads of at least ``least_bytes``, the one with the smallest id
+    Columns of these names are replaced. Of the records with equal payloads of at least ``least_bytes``, the one with the smallest id
     stands for all. A null payload counts as empty. Records without an id never refer to others.
     Only ids and digests are shuffled to find the copies; payloads join on the unique id, so a
     payload that a third of all records share loads no single task.
@@ -46,7 +46,7 @@ def link_copies(records: DataFrame, record_id: str, payload: str, least_bytes: i
              .filter(F.col("refers_to") != F.col("_last")).drop("_last"))
     later = (known.join(first, "_digest").filter(F.col("_id") != F.col("refers_to")).distinct()
              .withColumnRenamed("_digest", "payload_digest"))
-    marked = records.withColumn("payload_digest", F.sha2(F.coalesce(F.col(payload), F.lit(b"")), 256))
+    marked = records.drop("refers_to", "_id").withColumn("payload_digest", F.sha2(F.coalesce(F.col(payload), F.lit(b"")), 256))
     return (marked.join(later, (marked[record_id] == later["_id"])
                         & (marked["payload_digest"] == later["payload_digest"]), "left")
             .drop(later["payload_digest"]).drop("_id"))
