@@ -21,6 +21,8 @@ METRICS = ("mean_absolute_error", "mean_squared_error", "root_mean_squared_error
 THRESHOLDS = {"mean_absolute_error": 0.9, "mean_squared_error": 1.2,
               "root_mean_squared_error": 1.1, "r2_score": 0.35}
 HIGHER_IS_BETTER = {"r2_score"}
+SHORT_NAMES = {"mean_absolute_error": "mae", "mean_squared_error": "mse",
+               "root_mean_squared_error": "rmse", "r2_score": "r2"}
 DEFAULT_METRIC = "mean_absolute_error"
 # Ties between candidates go to the wide-and-deep model.
 PRIORITY = ("BQML", "AutoML")
@@ -156,7 +158,5 @@ def quality_gate(best: DataFrame, metric: str = DEFAULT_METRIC,
 def gate_all(metrics: DataFrame, thresholds: dict[str, float] = THRESHOLDS,
              by: Sequence[str] = ("run_id", "framework")) -> DataFrame:
     """Which of the thresholds each row's model passes."""
-    short = {"mean_absolute_error": "mae", "mean_squared_error": "mse",
-             "root_mean_squared_error": "rmse", "r2_score": "r2"}
-    return metrics.select(*by, *[passes(F.col(m), m, t).alias(f"passes_{short[m]}")
+    return metrics.select(*by, *[passes(F.col(m), m, t).alias(f"passes_{SHORT_NAMES[m]}")
                                  for m, t in thresholds.items()])

@@ -131,9 +131,11 @@ def training_view(prepared: DataFrame) -> DataFrame:
     return prepared.select(*cols, custom.alias("custom_splits"))
 
 
-def holdout_requests(prepared: DataFrame, id_col: str = "record_id") -> DataFrame:
-    """TEST rows as serving requests: the six features as strings."""
+def holdout_requests(prepared: DataFrame, id_col: str = "record_id", n: int | None = None) -> DataFrame:
+    """TEST rows as serving requests: the six features as strings; with ``n``, the first n by id."""
     test = prepared.where(F.col("data_split") == "TEST")
+    if n is not None:
+        test = test.orderBy(id_col).limit(n)
     return test.select(
         id_col,
         F.col("is_male").alias("is_male"),

@@ -62,8 +62,8 @@ def training_view(spark: SparkSession, source_dir: str) -> DataFrame:
     return prep.training_view(prepared_rows(spark, source_dir))
 
 
-def holdout_requests(spark: SparkSession, source_dir: str) -> DataFrame:
-    return prep.holdout_requests(prepared_rows(spark, source_dir))
+def holdout_requests(spark: SparkSession, source_dir: str, n: int | None = None) -> DataFrame:
+    return prep.holdout_requests(prepared_rows(spark, source_dir), n=n)
 
 
 def split_balance_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ from cradle.operators.attribution import (
     exact_weights,
     permutation_weights,
 )
-from cradle.training import least_squares
+from cradle.plans.training import choose_winner
+from cradle.training import auto, least_squares
 from cradle.training import wide_deep as wd
 from cradle.training.encoding import FEATURES, fit_encoding
 
@@ -94,6 +95,27 @@ def test_wide_deep_learns_and_reloads(spark):
     assert np.allclose(reloaded.prediction, scored.prediction, atol=1e-9)
 
 
+def test_a_number_can_be_declared_a_category(spark):
+    """Effects that no straight line fits are learned from single ages."""
+    df = prepared_sample(spark).withColumn("weight_pounds", F.when(F.col("mother_age") % 2 == 0, 5.0).otherwise(8.0))
+    specs = {"mother_age": "categorical", "gestation_weeks": "auto"}
+    doubles = df.withColumn("mother_age", F.col("mother_age").cast("double"))
+    error = lambda scored: scored.agg(F.avg(F.abs(F.col("weight_pounds") - F.col("prediction")))).first()[0]
+    linear = auto.search(df, df, budget=1, specs=specs)[0].model
+    for rows in (df, doubles):
+        assert error(linear.transform(rows)) < 0.4
+    with pytest.raises(ValueError):
+        auto.feature_stages({"mother_age": "text"})
+
+
+def test_metric_and_threshold_decide_the_winner(spark):
+    rows = spark.createDataFrame([("BQML", 0.5, 0.4), ("AutoML", 0.7, 0.6)], "framework string, mae double, r2 double")
+    pick = lambda *a: {r.framework: (r.is_best, r.passes_gate) for r in choose_winner(rows, *a).collect()}
+    assert pick() == {"BQML": (True, True), "AutoML": (False, False)}
+    assert pick("r2_score", {"r2_score": 0.5}) == {"BQML": (False, False), "AutoML": (True, True)}
+    assert pick("r2_score", {"r2_score": 0.6}) == {"BQML": (False, False), "AutoML": (True, False)}
+
+
 def requests_sample(spark):
     """Encoded requests made up for the test."""
     rows = [(1, "true", 30.0, "Single(1)", 40.0, "true", "false"),
