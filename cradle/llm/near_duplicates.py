@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from cradle.llm.components import components
 from cradle.llm.groups import map_groups, pairs, ragged
@@ -23,6 +23,8 @@ from cradle.llm.text import SPACES, hash_ranges, mix, steps, words
 #: Minimum hashes for each text.
 HASHES = 64
 RUNS, LEVELS = 6, 4
+#: Bits of the map that tells which texts may have a partner: 8 MB.
+MARKS = 1 << 26
 #: Bytes between words: white space and ASCII punctuation.
 GAPS = SPACES.copy()
 GAPS[[b for b in range(33, 127) if not chr(b).isalnum()]] = True
@@ -233,6 +235,20 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     return known.unionByName(empty.select("doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links")))
 
 
+def _sift(rows: DataFrame, likely: DataFrame) -> DataFrame:
+    """Drop most rows whose id isn't among the likely ones before texts are shuffled.
+
+    A bitmap of hashed ids has MARKS bits however many ids there are, so every task can hold it.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
+    marks = likely.select(place.alias("at")).groupBy(F.bitmap_bucket_number("at").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits"))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    near = rows.withColumn("part", F.bitmap_bucket_number(place)).join(F.broadcast(marks), "part")
+    return near.filter(F.getbit(byte, (bit % 8).cast("int")) == 1).select(rows.columns)
+
+
 def _links(rows: DataFrame, distinct: DataFrame, leaves: DataFrame, runs: int, size: int, least: float, most: int) -> DataFrame:
     """Exact links among texts that meet in a node: (doc_id, root, links)."""
     met = leaves.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("run", "node"))).alias("m"))
@@ -242,7 +258,8 @@ def _links(rows: DataFrame, distinct: DataFrame, leaves: DataFrame, runs: int, s
     cells = cells.join(met.join(short, "doc_id"), "doc_id")
     kinds = "cell long, doc_id long, run int, block int, alike boolean, met array<long>, copies long, short binary"
     likely = Staged(map_groups(cells.select(*(x.split()[0] for x in kinds.split(", "))), "cell", _candidates, kinds), "likely").df
-    texts = rows.join(likely.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    # No semi-join with the ids here: the optimizer would move it, and its shuffle, below the bitmap.
+    texts = _sift(rows, likely).dropDuplicates(["doc_id"])
     full = likely.join(texts, "doc_id")
     return Staged(map_groups(full, "cell", _linker(size, least), "doc_id long, root long, links long", 2000), "links").df
 

@@ -75,6 +75,14 @@ def test_near_duplicates_against_brute_force(spark, texts):
     assert near_duplicates.near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_sifting_keeps_every_likely_text(spark):
+    rows = spark.range(-3000, 3000).selectExpr("id AS doc_id", "'x' AS text")
+    kept = near_duplicates._sift(rows, rows.filter("doc_id % 7 = 0").select("doc_id"))
+    ids = {r.doc_id for r in kept.collect()}
+    wanted = {i for i in range(-3000, 3000) if i % 7 == 0}
+    assert wanted <= ids and len(ids) < len(wanted) + 10
+
+
 def test_quality_counts_against_plain_rules(spark, texts):
     space = r"[^\x20\x09-\x0D]+"
     for r in quality.judge(documents(spark, texts)).collect():
