@@ -52,6 +52,8 @@ PREDICTION_RESPONSES = _schema(
     ("http_status", L), ("latency_ms", D), ("response", S),
 )
 
+BIRTH_OUTCOMES = _schema(("request_id", L), ("reported_at", T), ("weight_pounds", D))
+
 EXPLANATIONS = _schema(
     ("request_id", L), ("deployed_model_id", S), ("explained_at", T),
     ("baseline_output", D), ("instance_output", D), ("features", ArrayType(S)),
@@ -82,6 +84,7 @@ SCHEMAS: dict[str, StructType] = {
     "natality": NATALITY,
     "prediction_requests": PREDICTION_REQUESTS,
     "prediction_responses": PREDICTION_RESPONSES,
+    "birth_outcomes": BIRTH_OUTCOMES,
     "explanations": EXPLANATIONS,
     "request_log": REQUEST_LOG,
     "metric_log": METRIC_LOG,

@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("natality", "prediction_requests", "prediction_responses", "explanations",
+TABLES = ("natality", "prediction_requests", "prediction_responses", "birth_outcomes", "explanations",
           "request_log", "metric_log", "deployments", "model_registry")
 
 

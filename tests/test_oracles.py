@@ -10,11 +10,11 @@ import pytest
 from compare import differences, duck
 from conftest import data_dir
 from cradle import oracles
-from cradle.plans import evaluation, explanations, model_selection, monitoring
+from cradle.plans import evaluation, explanations, model_selection, monitoring, outcomes
 from cradle.plans import preparation, requests, responses, rollout, streams
 
 MODULES = (preparation, evaluation, requests, responses, rollout, explanations, monitoring,
-           model_selection, streams)
+           model_selection, streams, outcomes)
 
 
 def job(name: str):
