@@ -225,13 +225,21 @@ def prefix_groups(raw: np.ndarray, order: np.ndarray, length: int) -> np.ndarray
     return apart
 
 
+def _places(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return _join(table["docs"], np.int64), *(_join(table[c], np.int32).astype(np.int64) for c in ("starts", "counts"))
+
+
 def _earlier(table: pa.Table, _: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Windows of a bucket's cut-outs that a smaller document has too: (doc_id, start, count)."""
-    doc = _join(table["docs"], np.int64)
-    start, count = (_join(table[c], np.int32).astype(np.int64) for c in ("starts", "counts"))
-    if table["bucket"][0].as_py() < 0:
+    """Windows of the buckets' cut-outs that a smaller document has too: (doc_id, start, count)."""
+    # Rows come sorted by bucket, so settled windows are the first ones.
+    settled = int(np.searchsorted(table["bucket"].to_numpy(), 0))
+    if settled:
+        doc, start, count = _places(table.slice(0, settled))
         yield _batch(doc_id=doc, start=start, count=count)
+        table = table.slice(settled)
+    if not table.num_rows:
         return
+    doc, start, count = _places(table)
     anchor, raw = _join(table["anchors"], np.uint64), flat(table["texts"])[0]
     sizes = count + LENGTH - 1
     at = np.cumsum(sizes) - sizes

@@ -39,7 +39,19 @@ def texts():
     return out + out[20:30] + [line(6000)] + ["Same, TEXT here now ok!", "same text here now ok"]
 
 
-def test_repeats_against_brute_force(spark, texts):
+@pytest.mark.parametrize("group_bytes,partitions", [(8 << 20, 8), (4000, 1), (4000, 2)])
+def test_repeats_against_brute_force(spark, texts, monkeypatch, group_bytes, partitions):
+    """Small groups make one task compare several of them next to copies already settled."""
+    monkeypatch.setattr(repeats, "GROUP_BYTES", group_bytes)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        check_repeats(spark, texts)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def check_repeats(spark, texts):
     seen, want = {}, {}
     for doc, text in enumerate(texts):
         raw = (text or "").encode()
