@@ -4,6 +4,9 @@ Each source is a queue of its documents' tokens. A sequence visits the queues in
 each is due: its share of the sequence plus what earlier sequences left it short of. The credit that
 a queue has had after any sequence follows from the totals alone, so tasks fill their own parts of
 the sequences without waiting for each other.
+
+A source that is due only a few tokens a sequence waits until a whole stretch of them is due. Such
+stretches follow each other in one queue, each source's evenly spread over its length.
 """
 
 from __future__ import annotations
@@ -20,8 +23,10 @@ from pyspark.sql import DataFrame, Window, functions as F
 from cradle.llm.staging import Staged, small_batches
 from cradle.llm.vocabulary import WordIds
 
-#: A source below this share of all tokens shares its queue with the other small ones.
+#: A source below this share of all tokens gives stretches of this share of a sequence.
 LEAST_SHARE = 1 / 64
+#: Tokens of small sources that one group puts in order.
+GROUP_TOKENS = 1 << 22
 
 PIECES = ("doc_id long, start long, length long, ids binary, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
@@ -90,7 +95,8 @@ class Plan:
     """How sequences of ``size`` tokens are dealt to queues with these totals, in queue order.
 
     The first sequence takes what doesn't fill a whole one. Whole numbers only, so every task finds
-    the same limits, and a queue's takings never miss its due by more than a token.
+    the same limits, and a queue's takings never miss its due by more than a token. Only the first
+    queue may be due less than two tokens a sequence.
     """
 
     def __init__(self, totals: list[int], size: int):
@@ -111,75 +117,100 @@ class Plan:
         low, high = (done * self.sums[queue + i] // self.total for i in (0, 1))
         return high - low, low
 
+    def near(self, queue: int, at: int) -> int:
+        """A sequence shortly before the one that takes this token of a queue, or that one."""
+        done = (at + 1) * self.total // (self.sums[queue + 1] - self.sums[queue])
+        return max(0, done // self.size - 2)
+
     def pieces(self, queue: int, start: int, n: int) -> Iterator[tuple[int, int, int, int]]:
         """Cut n tokens from ``start`` of a queue: first token, length, sequence and offset there."""
-        own = self.sums[queue + 1] - self.sums[queue]
-        sequence = max(0, start * self.total // (own * self.size) - 2)
+        sequence = self.near(queue, start)
         at = start
-        while self.taken(queue, sequence + 1)[0] <= at:
-            sequence += 1
         while at < start + n:
-            first, ahead = self.taken(queue, sequence)
-            last = self.taken(queue, sequence + 1)[0]
+            last, later = self.taken(queue, sequence + 1)
             if last > at:
+                first, ahead = self.taken(queue, sequence)
                 length = min(last, start + n) - at
-                ahead = self.taken(queue, sequence + 1)[1] - ahead
-                yield at - start, length, sequence, ahead + at - first
+                yield at - start, length, sequence, later - ahead + at - first
                 at += length
+                sequence = max(sequence, self.near(queue, at) - 1)
             sequence += 1
 
 
-def queues(totals: DataFrame, share: float) -> tuple[list[int], dict[str | None, int], int]:
-    """Queue totals, the queue of each large source, and the queue of all others.
+def queues(totals: DataFrame, share: float) -> tuple[list[int], dict[str | None, int]]:
+    """Queue totals, the first for all small sources, and the queue of each large source.
 
     ``totals`` has (source, n). A source is large from ``share`` of all tokens on, so at most
     1 / share of them reach the driver.
     """
     total = totals.agg(F.sum("n")).first()[0] or 0
     large = totals.filter(F.col("n") >= total * share).orderBy("source").collect()
-    sizes, names = [r.n for r in large], {r.source: i for i, r in enumerate(large)}
-    rest = total - sum(sizes)
-    if sizes and rest < total * share:
-        least = sizes.index(min(sizes))
-        sizes[least] += rest
-        return sizes, names, least
-    return [*sizes, rest], names, len(sizes)
+    sizes = [r.n for r in large]
+    return [total - sum(sizes), *sizes], {r.source: i + 1 for i, r in enumerate(large)}
+
+
+def _take_turns(rows: DataFrame, stretch: int, total: int) -> DataFrame:
+    """Cut small sources' documents into stretches and give each its place in the common queue.
+
+    The stretches of a source are equally far apart, from a start that depends on its name.
+    """
+    turn, count = F.col("turn"), F.ceil(F.col("own") / stretch)
+    phase = F.pmod(F.xxhash64("source"), F.lit(1 << 20)) / (1 << 20)
+    groups = total // GROUP_TOKENS + 1
+    cut = rows.withColumn("turn", F.explode(F.sequence(F.expr(f"first div {stretch}"), F.expr(f"(first + n - 1) div {stretch}"))))
+    cut = (cut.withColumn("start", F.greatest(turn * stretch - F.col("first"), F.lit(0)))
+           .withColumn("length", F.least((turn + 1) * stretch - F.col("first"), F.col("n")) - F.col("start"))
+           .withColumn("time", (turn + phase) / count).withColumn("group", F.floor(F.col("time") * groups)))
+    ahead, held = 0, []
+    for r in cut.groupBy("group").agg(F.sum("length").alias("n")).orderBy("group").collect():
+        held.append((r.group, ahead))
+        ahead += r.n
+    before = Window.partitionBy("group").orderBy("time", "source", F.col("first") + F.col("start")).rowsBetween(Window.unboundedPreceding, -1)
+    ids = F.substring("ids", (4 * F.col("start") + 1).cast("int"), (4 * F.col("length")).cast("int"))
+    placed = cut.withColumn("ids", ids).withColumn("place", F.coalesce(F.sum("length").over(before), F.lit(0)))
+    starts = rows.sparkSession.createDataFrame(held, "group long, ahead long")
+    return placed.join(F.broadcast(starts), "group").withColumn("first", F.col("place") + F.col("ahead"))
 
 
 def pack(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: int = 1, with_ids: bool = False) -> DataFrame:
     """Pack all documents (doc_id, text, source) into sequences of ``size`` tokens.
 
     Returns a row for each piece of a document. Only the first sequence can hold fewer tokens. Every
-    sequence mixes the sources in the corpus' own proportions. A null text counts as empty and still
+    sequence mixes the sources in the corpus' own proportions; a source below LEAST_SHARE takes its turn
+    whenever a stretch of its tokens is due. A null text counts as empty and still
     gives its end token; a null source is a source. An empty table gives no pieces.
     """
     staged = Staged(tokenize(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"),
                                          F.col("source").cast("string")), tokenizer, end_id), "ids")
     parts = staged.df.groupBy("source", "part").agg(F.sum("n").alias("n"))
-    sizes, names, rest = queues(parts.groupBy("source").agg(F.sum("n").alias("n")), max(LEAST_SHARE, 2 / size))
-    plan = Plan(sizes, size)
-    queue = F.lit(rest)
+    share = max(LEAST_SHARE, 2 / size)
+    sizes, names = queues(parts.groupBy("source").agg(F.sum("n").alias("n")), share)
+    queue = F.lit(0)
     for name, i in names.items():
         queue = F.when(F.col("source").eqNullSafe(F.lit(name)), i).otherwise(queue)
-    # A row for each source and part: the tokens of the same queue in earlier parts come first.
-    before = Window.partitionBy("queue").orderBy("part", "source").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = parts.withColumn("queue", queue).select(
-        F.col("source").alias("_source"), F.col("part").alias("_part"), "queue",
-        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
+    # A row for each source and part: the source's tokens in earlier parts come first.
+    whole = Window.partitionBy("source")
+    before = whole.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = parts.select(F.col("source").alias("_source"), F.col("part").alias("_part"), queue.alias("queue"),
+                          F.coalesce(F.sum("n").over(before), F.lit(0)).alias("ahead_in_source"), F.sum("n").over(whole).alias("own"))
     rows = staged.df.join(firsts, (F.col("part") == F.col("_part")) & F.col("source").eqNullSafe(F.col("_source")))
-    return rows.select("doc_id", "queue", (F.col("first") + F.col("before")).alias("first"), "n", "ids").mapInArrow(
-        _cutter(plan, with_ids), PIECES)
+    rows = rows.select("doc_id", "source", "queue", "own", (F.col("ahead_in_source") + F.col("before")).alias("first"), "n", "ids")
+    columns = ["doc_id", "queue", "first", "start", "length", "n", "ids"]
+    dealt = rows.filter("queue > 0").withColumn("start", F.lit(0).cast("long")).withColumn("length", F.col("n")).select(columns)
+    if sizes[0]:
+        dealt = dealt.unionByName(_take_turns(rows.filter("queue = 0"), int(size * share), sizes[0]).select(columns))
+    return dealt.mapInArrow(_cutter(Plan(sizes, size), with_ids), PIECES)
 
 
 def _cutter(plan: Plan, with_ids: bool) -> Callable:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: list[tuple] = []
-            for doc, queue, first, n, ids in zip(*(c.to_pylist() for c in batch.columns[:4]), batch["ids"]):
+            for doc, queue, first, begin, held, n, ids in zip(*(c.to_pylist() for c in batch.columns[:6]), batch["ids"]):
                 ids = memoryview(ids.as_buffer())
-                for start, length, sequence, offset in plan.pieces(queue, first, n):
+                for start, length, sequence, offset in plan.pieces(queue, first, held):
                     piece = ids[4 * start:4 * (start + length)]
-                    out.append((doc, start, length, bytes(piece) if with_ids else None, zlib.crc32(piece), n,
+                    out.append((doc, begin + start, length, bytes(piece) if with_ids else None, zlib.crc32(piece), n,
                                 sequence, offset))
             kinds = [pa.binary() if i == 3 else pa.int64() for i in range(8)]
             yield pa.RecordBatch.from_arrays(

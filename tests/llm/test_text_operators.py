@@ -188,6 +188,34 @@ def test_packing_round_trip_and_proportions(spark, texts):
     assert packing.pack(documents(spark, []), path).count() == 0
 
 
+@pytest.mark.parametrize("hot,group", [(0, 1 << 22), (300, 1 << 22), (20000, 500)])
+def test_packing_spreads_small_sources(spark, monkeypatch, hot, group):
+    """Made-up words from 80 small sources, in order of source, with or without a large one."""
+    monkeypatch.setattr(packing, "GROUP_TOKENS", group)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    source = lambda doc: f"s{doc // 5}" if doc < 400 else "hot"
+    rows = [(i, "the " * (10 + i % 7), source(i)) for i in range(400)] + [(400 + i, "of " * 50, "hot") for i in range(hot // 50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(2)
+    got = packing.pack(docs, path, size=128, with_ids=True).collect()
+    tokens, places, total = defaultdict(int), defaultdict(int), Counter()
+    for r in got:
+        assert len(r.ids) == 4 * r.length and zlib.crc32(r.ids) == r.ids_crc32
+        tokens[r.doc_id] += r.length
+        places[r.sequence_id] += r.length
+        total[source(r.doc_id)] += r.length
+    assert tokens == {i: len(t.split()) + 1 for i, t, _ in rows}
+    assert sorted(places) == list(range(len(places))) and all(n == 128 for s, n in places.items() if s)
+    taken = {(r.sequence_id, r.offset + i) for r in got for i in range(r.length)}
+    assert len(taken) == total.total() and max(at for _, at in taken) < 128
+    held, done = Counter(), 0
+    for number in range(len(places)):
+        for r in got:
+            if r.sequence_id == number:
+                held[source(r.doc_id)] += r.length
+        done += places[number]
+        assert all(abs(held[s] - done * n / total.total()) <= 8 for s, n in total.items())
+
+
 def test_sentencepiece_parity(spark, texts):
     import sentencepiece
 
