@@ -33,9 +33,13 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, source_dir: str
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Cut passages that earlier documents have; a document with nothing left goes."""
+    """Cut passages that earlier documents have; a document with nothing left goes.
+
+    Documents without id stay whole.
+    """
     left = repeats.remove_repeats(docs, with_text=True).filter(F.trim("kept") != "").select("doc_id", F.col("kept").alias("text"))
-    rows = docs.drop("text", "n_chars").join(left, "doc_id")
+    unnamed = docs.filter(F.col("doc_id").isNull() & (F.trim("text") != ""))
+    rows = docs.drop("text", "n_chars").join(left, "doc_id").unionByName(unnamed.drop("n_chars"))
     return rows.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 

@@ -208,8 +208,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     small_batches(docs.sparkSession)
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.lower(F.col(text)).alias("text"))
     signed = Staged(rows.mapInArrow(_signatures(size), "doc_id long, whole binary, signs binary, short binary"), "signatures").df
-    texts = Staged(signed.groupBy("whole").agg(F.min(F.struct("doc_id", "signs", "short")).alias("first"), F.count("*").alias("copies"))
-                   .select("whole", "first.*", "copies"), "texts").df
+    # Nulls sort first, but a text without id can't stand for its copies.
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "signs", "short")).alias("first")
+    texts = Staged(signed.groupBy("whole").agg(first, F.count("*").alias("copies"))
+                   .select("whole", "first.doc_id", "first.signs", "first.short", "copies"), "texts").df
     distinct = texts.dropDuplicates(["doc_id"])
     leaves, first_run = None, 0
     open_ = distinct

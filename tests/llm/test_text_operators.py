@@ -87,6 +87,20 @@ def test_near_duplicates_against_brute_force(spark, texts):
     assert near_duplicates.near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_documents_without_id(spark):
+    """Made-up texts; copies without id neither name a class nor get lost."""
+    import corpus_pipeline
+
+    text = " ".join(f"word{i}" for i in range(100))
+    rows = [(None, text), (5, text), (3, text), (7, text + " more"), (None, "alone " * 20), (None, " ")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "length(text) AS n_chars")
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(docs).collect() if r.doc_id is not None}
+    assert got == {3: 3, 5: 3, 7: 3}
+    left = corpus_pipeline.cut_repeats(spark, docs, "").collect()
+    assert sorted(r.text for r in left if r.doc_id is None) == sorted([text, "alone " * 20])
+    assert [r.text for r in left if r.doc_id == 3] == [text]
+
+
 def test_sifting_keeps_every_likely_text(spark):
     rows = spark.range(-3000, 3000).selectExpr("id AS doc_id", "'x' AS text")
     kept = near_duplicates._sift(rows, rows.filter("doc_id % 7 = 0").select("doc_id"))
