@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cradle.llm import language, near_duplicates, neighbors, packing, quality, repeats, sentencepieces, sharding, warc
+from cradle.llm import language, near_duplicates, neighbors, packing, quality, repeats, sentencepieces, sharding, toxicity, warc
 from cradle.session import shared_path
 
 
@@ -70,3 +70,11 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of every document without the 50-byte strings of earlier ones."""
     return repeats.remove_repeats(spark.read.parquet(f"{source_dir}/documents.parquet")).drop("kept")
+
+
+def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labelled ones."""
+    docs = spark.read.parquet(f"{source_dir}/documents.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    tagger = toxicity.fit(docs, spark.read.parquet(f"{source_dir}/labels.parquet").filter(~held_out))
+    return toxicity.score_texts(docs, tagger).select("doc_id", held_out.alias("held_out"), "score", "predicted", "spans")
