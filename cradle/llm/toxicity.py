@@ -255,7 +255,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> Tagger:
         yield pa.RecordBatch.from_arrays([pa.array([x]) for x in values], ["known", "weights", "bias", "links", "summary"])
 
     small_batches(docs.sparkSession)
-    found = rows.coalesce(1).mapInArrow(fitted, "known array<long>, weights array<double>, bias array<double>, links array<double>, summary array<double>")
+    found = rows.repartition(1).mapInArrow(fitted, "known array<long>, weights array<double>, bias array<double>, links array<double>, summary array<double>")
     row = found.first()
     if row is None:
         return fit_tagger(pa.array([], pa.binary()), np.zeros(0))
