@@ -11,6 +11,7 @@ stretches follow each other in one queue, each source's evenly spread over its l
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Callable, Iterator
@@ -20,8 +21,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
+from cradle.llm.groups import ragged
 from cradle.llm.staging import Staged, small_batches
-from cradle.llm.vocabulary import WordIds
+from cradle.llm.text import SPACES, steps
+from cradle.llm.vocabulary import PartIds, cut, side_by_side
 
 #: A source below this share of all tokens gives stretches of this share of a sequence.
 LEAST_SHARE = 1 / 64
@@ -31,10 +34,15 @@ GROUP_TOKENS = 1 << 22
 PIECES = ("doc_id long, start long, length long, ids binary, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
 
-_encoders: dict[str, WordIds] = {}
+_encoders: dict[str, PartIds] = {}
 
+LETTERS = np.zeros(256, bool)
+LETTERS[65:91] = LETTERS[97:123] = True
+#: Signs that these tokenizers never join with a letter before them.
+SIGNS = np.isin(np.arange(256), list(b".,;:!?)"))
 
-def word_encoder(path: str) -> WordIds:
+
+def word_encoder(path: str) -> PartIds:
     """Encoder for a tokenizer file whose tokenizer drops white space; kept between batches."""
     if path not in _encoders:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -44,22 +52,47 @@ def word_encoder(path: str) -> WordIds:
         # ASCII words skip the normaliser where all it does to them is to lower their case.
         ascii_text = "".join(map(chr, range(33, 127)))
         lowers = full.normalizer is not None and full.normalizer.normalize_str(ascii_text) == ascii_text.lower()
+        # Words of letters go in by the hundred where the last piece of each word can be told.
+        suffix = json.loads(full.to_str())["model"].get("end_of_word_suffix")
+        last = np.zeros(full.get_vocab_size(), bool)
+        last[[i for p, i in full.get_vocab().items() if suffix and p.endswith(suffix)]] = lowers
         if lowers:
             plain.normalizer = None
 
-        def encode(words: list[bytes]) -> list[list[int]]:
-            out: list = [None] * len(words)
-            for tokenizer, own in ((plain, True), (full, False)):
-                at = [i for i, w in enumerate(words) if (lowers and w.isascii()) is own]
-                texts = [words[i].lower().decode() if own else words[i].decode() for i in at]
-                for i, x in zip(at, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                    out[i] = x.ids
-            return out
-
-        _encoders[path] = WordIds(encode)
+        def together(words: list[bytes]) -> tuple[np.ndarray, np.ndarray] | None:
+            texts = [b" ".join(words[i:i + 100]).lower().decode() for i in range(0, len(words), 100)]
+            ids, _ = side_by_side(plain.encode_batch_fast(texts, add_special_tokens=False))
+            ends = np.flatnonzero(last[ids]) + 1
+            return (ids, np.diff(ends, prepend=0)) if len(ends) == len(words) and (not words or ends[-1] == len(ids)) else None
+
+        def encode(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+            simple = np.fromiter((w.isalpha() for w in words), bool, len(words))
+            found = together([w for w, own in zip(words, simple) if own])
+            if found is None:
+                simple[:] = False
+                found = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+            rest = side_by_side(full.encode_batch_fast([w.decode() for w, own in zip(words, simple) if not own], add_special_tokens=False))
+            sizes, starts = np.zeros((2, len(words)), np.int64)
+            sizes[simple], sizes[~simple] = found[1], rest[1]
+            starts[simple] = np.cumsum(found[1]) - found[1]
+            starts[~simple] = len(found[0]) + np.cumsum(rest[1]) - rest[1]
+            return np.concatenate([found[0], rest[0]])[ragged(starts, sizes)], sizes
+
+        _encoders[path] = PartIds(encode)
     return _encoders[path]
 
 
+def word_ids(encode: PartIds, raw: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of texts that lie one after the other, and how many each has."""
+    solid = ~SPACES[raw]
+    new = solid.copy()
+    new[1:] &= ~solid[:-1] | (SIGNS[raw[1:]] & LETTERS[raw[:-1]])
+    # Without the spaces, parts lie side by side and words look the same whatever follows them.
+    parts, before = cut(raw[solid], np.concatenate([[0], np.cumsum(solid)])[ends], new[solid])
+    ids, sizes, _ = encode(parts)
+    return ids, np.diff(np.concatenate([[0], np.cumsum(sizes)])[before])
+
+
 def tokenize(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """Ids of every document, followed by ``end_id``, and its place in its source within its part.
 
@@ -72,8 +105,8 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen, encode = TaskContext.get().partitionId(), {}, word_encoder(tokenizer)
         for batch in batches:
-            texts = [(x or b"").split() for x in batch["text"].to_pylist()]
-            ids, counts = encode(texts)
+            found = [word_ids(encode, raw, ends) for _, _, raw, ends in steps(batch["text"])]
+            ids, counts = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.uint32), np.zeros(0, np.int64))
             ends = np.cumsum(counts)
             ids = np.insert(ids, ends, end_id).astype("<u4")
             stops = np.concatenate([[0], ends + np.arange(1, len(ends) + 1)]) * 4

@@ -9,19 +9,23 @@ encoded once.
 from __future__ import annotations
 
 import os
-import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
+from cradle.llm.groups import ragged
 from cradle.llm.staging import small_batches
-from cradle.llm.vocabulary import WordIds
+from cradle.llm.text import flat, steps
+from cradle.llm.vocabulary import PartIds, cut, side_by_side
 
 SPACE = "▁"
+LETTERS = np.isin(np.arange(256), list(ascii_letters.encode()))
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 
@@ -127,21 +131,63 @@ class Codec:
         self.tokenizer = build_tokenizer(self.model)
         inner = build_tokenizer(self.model)
         inner.normalizer = None
-        self.words = WordIds(lambda units: [x.ids for x in inner.encode_batch_fast(units, add_special_tokens=False)])
-        self.units = re.compile(unit_pattern(self.model)).findall
+        self.parts = PartIds(lambda parts: side_by_side(inner.encode_batch_fast(
+            [p.decode().replace(" ", SPACE) for p in parts], add_special_tokens=False)))
+        pieces = [p for p, _, kind in self.model.pieces if kind in (NORMAL, USER)]
+        self.whole = any(SPACE in p.lstrip(SPACE) for p in pieces)
+        self.lines = not any("\n" in p for p in pieces)
+        # Signs that no piece holds after a letter.
+        held = {b for p in pieces for a, b in zip(p, p[1:]) if a in ascii_letters}
+        self.signs = np.array([chr(i) in punctuation and chr(i) not in held for i in range(256)])
         self.plain = not self.model.charsmap and not self.model.squeeze_spaces
         held = [bytes([int(p[3:5], 16)]) if kind == BYTE else b"" if kind == CONTROL else
                 p.replace(SPACE, " ").encode() for p, _, kind in self.model.pieces]
         self.table = dict(enumerate(held))
-
-    def normalize(self, text: str) -> str:
-        if not self.plain:
-            return self.tokenizer.normalizer.normalize_str(text)
-        return (SPACE * self.model.dummy_prefix + text.replace(" ", SPACE)) if text else ""
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in a row, and how many each text has."""
-        return self.words(self.units(self.normalize(t)) for t in texts)
+        self.sizes = np.array([len(x) for x in held])
+        self.starts, self.bytes = np.cumsum(self.sizes) - self.sizes, np.frombuffer(b"".join(held), np.uint8)
+
+    def normalize(self, texts: pa.Array) -> pa.Array:
+        """Texts as the pieces see them, but with spaces in place of the marker."""
+        if self.plain:
+            texts = pc.replace_substring(texts, SPACE, " ")
+            first = pc.if_else(pc.equal(pc.binary_length(texts), 0), "", " " * self.model.dummy_prefix)
+            return pc.binary_join_element_wise(first, texts, "")
+        return pa.array([self.tokenizer.normalizer.normalize_str(t).replace(SPACE, " ") if t else "" for t in texts.to_pylist()], pa.string())
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and how many each text has. Nulls are not allowed."""
+        found = []
+        for _, _, raw, ends in steps(self.normalize(texts)):
+            space, line = raw == 32, raw == 10
+            new = space.copy()
+            new[1:] &= ~space[:-1]
+            if self.lines:
+                new[1:] |= line[1:] & ~line[:-1] | line[:-1] & ~line[1:]
+            new[1:] |= self.signs[raw[1:]] & LETTERS[raw[:-1]]
+            parts, before = cut(raw, ends, new & (not self.whole))
+            ids, sizes, _ = self.parts(parts)
+            found.append((ids, np.diff(np.concatenate([[0], np.cumsum(sizes)])[before])))
+        return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.uint32), np.zeros(0, np.int64))
+
+    def restored(self, texts: pa.Array, ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Whether decoding gives each text back; all pieces' bytes are laid side by side and compared."""
+        raw, limits = flat(texts)
+        size = self.sizes[ids]
+        total = np.concatenate([[0], np.cumsum(size)])
+        out = self.bytes[ragged(self.starts[ids], size)]
+        limits_out = total[ends]
+        # The marker before the first word is no part of the text.
+        first = limits_out[:-1]
+        led = (np.diff(limits_out) > 0) & self.model.dummy_prefix
+        led[led] = out[first[led]] == 32
+        first = first + led
+        same = limits_out[1:] - first == np.diff(limits)
+        at = np.flatnonzero(same & (np.diff(limits) > 0))
+        n = np.diff(limits)[at]
+        differs = out[ragged(first[at], n)] != raw[ragged(limits[at], n)]
+        if len(at):
+            same[at] = ~np.logical_or.reduceat(differs, np.cumsum(n) - n)
+        return same
 
     def decode(self, ids: list[int]) -> str:
         """The text behind these ids; bytes that are no UTF-8 become replacement characters."""
@@ -166,10 +212,10 @@ def encode_texts(docs: DataFrame, model_path: str, doc_id: str = "doc_id", text:
                 _codecs[model_path] = Codec(file.read())
         codec = _codecs[model_path]
         for batch in batches:
-            texts = [x or "" for x in batch["text"].to_pylist()]
+            texts = batch["text"].fill_null("")
             ids, counts = codec.encode(texts)
             ends = np.concatenate([[0], np.cumsum(counts)])
-            restored = [codec.decode(ids[a:b].tolist()) == t for a, b, t in zip(ends, ends[1:], texts)]
+            restored = codec.restored(texts, ids, ends)
             lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids.astype(np.int32)))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(counts, pa.int64()), lists, pa.array(restored, pa.bool_())],
                                              ["doc_id", "n_tokens", "ids", "restored"])

@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import random
+import struct
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -243,6 +244,57 @@ def test_sentencepiece_parity(spark, texts):
     assert sentencepieces.encode_texts(documents(spark, []), path).count() == 0
 
 
+def piece_model(pieces: list[tuple[str, float, int]], fallback: bool) -> bytes:
+    """A small unigram model file: fields are a number shifted by three bits, a kind, and the value."""
+    def field(number: int, value: bytes | int) -> bytes:
+        if isinstance(value, int):
+            return bytes([number << 3, value]) if number < 16 else bytes([number << 3 & 127 | 128, number >> 4, value])
+        return bytes([number << 3 | 2, *([len(value)] if len(value) < 128 else [len(value) & 127 | 128, len(value) >> 7])]) + value
+
+    rows = b"".join(field(1, field(1, p.encode()) + b"\x15" + struct.pack("<f", score) + field(3, kind)) for p, score, kind in pieces)
+    return rows + field(2, field(3, 1) + field(35, int(fallback))) + field(3, field(3, 1) + field(4, 0) + field(5, 1))
+
+
+@pytest.mark.parametrize("fallback", [False, True])
+def test_unigram_parity(tmp_path, fallback):
+    """A vocabulary made up for the test."""
+    import pyarrow as pa
+    import sentencepiece
+
+    pick = random.Random(8)
+    pieces = [("<unk>", 0.0, 2), ("<s>", 0.0, 3), ("</s>", 0.0, 3)] + [(f"<0x{i:02X}>", 0.0, 6) for i in range(256) if fallback]
+    known = {"▁": -4.0} | {c: -5.0 - pick.random() for c in "abcdé\n"}
+    while len(known) < 90:
+        known["▁" * pick.randint(0, 1) + "".join(pick.choice("abcdé") for _ in range(pick.randint(1, 4)))] = -3 - 4 * pick.random()
+    data = piece_model(pieces + [(p, s, 1) for p, s in known.items()], fallback)
+    own = sentencepiece.SentencePieceProcessor(model_proto=data)
+    texts = ["".join(pick.choice("aabbccddéé  \n" + "xž🙂" * (i % 3 == 0)) for _ in range(pick.randint(0, 60))) for i in range(400)]
+    codec = sentencepieces.Codec(data)
+    ids, counts = codec.encode(pa.array(texts))
+    ends = [0, *counts.cumsum().tolist()]
+    assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == [own.encode(t) for t in texts]
+    if fallback:
+        assert [codec.decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])] == texts
+
+
+def test_remembered_parts_stay_below_their_limit():
+    import numpy as np
+    import pyarrow as pa
+
+    from cradle.llm.vocabulary import PartIds
+
+    def encode(parts):
+        sizes = np.array([len(p) % 3 for p in parts])
+        return np.repeat([len(p) for p in parts], sizes), sizes
+
+    memory = PartIds(encode, limit=100_000)
+    for i in range(50):
+        words = [b"x" * (j % 7) + b"%d" % (j * i) for j in range(300)] * 2
+        ids, sizes, _ = memory(pa.array(words, pa.large_binary()))
+        assert ids.tolist() == [len(w) for w in words for _ in range(len(w) % 3)] and sizes.tolist() == [len(w) % 3 for w in words]
+        assert memory.held < 200_000
+
+
 def test_language_spans_and_held_out_accuracy(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     model = language.fit(docs.filter("doc_id % 5 != 0"))
