@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cradle.session import path_status, shared_path
 from cradle.sources.tables import table_path
-from cradle.streaming import jobs
+from cradle.streaming import incidents, jobs
 
 
 def stream_dirs(spark: SparkSession, job: str, source: str | Sequence[str]) -> tuple[str, str]:
@@ -63,3 +63,10 @@ def latency_alerts_from(spark: SparkSession, source: str | Sequence[str]) -> Dat
     if path_status(spark, output) is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(output)
+
+
+def alert_incidents_from(spark: SparkSession, source: str | Sequence[str]) -> DataFrame:
+    """Incidents of the request log under ``source`` that are over."""
+    output, checkpoint = stream_dirs(spark, "alert_incidents", source)
+    _run(incidents.alert_incidents(spark, source, output, checkpoint))
+    return spark.read.schema(incidents.INCIDENTS).parquet(output)

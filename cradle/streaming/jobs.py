@@ -49,7 +49,7 @@ def read_stream(spark: SparkSession, path: str | Sequence[str], schema: StructTy
     return reader.parquet(path)
 
 
-def _use_rocksdb(spark: SparkSession) -> None:
+def use_rocksdb(spark: SparkSession) -> None:
     key = "spark.sql.streaming.stateStore.providerClass"
     if spark.conf.get(key, None) in (None, ""):
         spark.conf.set(key, STATE_STORE)
@@ -79,7 +79,7 @@ def scored_request_stream(requests: DataFrame) -> DataFrame:
 def score_requests(spark: SparkSession, source: str, output: str, checkpoint: str,
                    max_files_per_trigger: int | None = None,
                    available_now: bool = True) -> StreamingQuery:
-    _use_rocksdb(spark)
+    use_rocksdb(spark)
     stream = read_stream(spark, source, PREDICTION_REQUESTS, max_files_per_trigger)
     return start_to_parquet(scored_request_stream(stream), output, checkpoint, available_now)
 
@@ -106,11 +106,16 @@ def _service_windows(series: DataFrame, period: int) -> DataFrame:
     return agg.withColumn("window_start", F.col("window.start")).drop("window")
 
 
+def service_totals(log: DataFrame, period: int, q: float, lateness: str) -> DataFrame:
+    """Closed windows per service: requests, 4xx errors and the mean latency quantile of its series."""
+    return _service_windows(_series_windows(log_once(log, lateness), period, q), period)
+
+
 def service_window_stream(log: DataFrame, period: int = mon.DEFAULT_PERIOD,
                           q: float = mon.DEFAULT_Q,
                           lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Closed dashboard windows, with the columns of the batch window table."""
-    agg = _service_windows(_series_windows(log_once(log, lateness), period, q), period)
+    agg = service_totals(log, period, q, lateness)
     return mon.summarize_windows(agg, period)
 
 
@@ -133,7 +138,7 @@ def latency_window_stream(log: DataFrame, period: int = mon.ALERT_PERIOD,
                           q: float = mon.DEFAULT_Q,
                           lateness: str = DEFAULT_LATENESS) -> DataFrame:
     """Closed windows with the mean per-series latency quantile."""
-    agg = _service_windows(_series_windows(log_once(log, lateness), period, q), period)
+    agg = service_totals(log, period, q, lateness)
     return agg.select("service_name", "window_start", "p99_latency_ms")
 
 

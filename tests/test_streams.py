@@ -127,3 +127,41 @@ def test_latency_alert_stream_matches_batch(spark, sf001, log_chunks):
     keys = {(r["service_name"], r["window_start"]) for r in got.collect()}
     assert len(keys) == got.count()
     assert keys <= {(r["service_name"], r["window_start"]) for r in want.collect()}
+
+
+def test_incident_stream_neither_loses_repeats_nor_splits(spark, tmp_path):
+    """A request log made up for the test: incidents across files, a gap of one window, and copies.
+
+    The stream is stopped after every file, in the middle of an incident too.
+    """
+    from datetime import datetime, timedelta, timezone
+
+    from cradle.sources.tables import REQUEST_LOG
+    from cradle.streaming import incidents
+
+    begin = datetime(2026, 3, 2, tzinfo=timezone.utc)
+    rows = []
+    for window in range(60):
+        for service in ("a", "b"):
+            bad = window % 9 in (2, 3, 4, 6) if service == "a" else window in (0, *range(20, 40), 59)
+            slow = window % 7 < (2 if service == "a" else 1)
+            for i in range(20):
+                ts = begin + timedelta(seconds=300 * window + 14 * i)
+                row = (len(rows), ts, ts, service, "r1" if i % 2 else None, "GET", "/", 404 if bad else 200, 3000.0 + window if slow else 10.0, "-")
+                rows += [row] * (2 if i == 3 else 1)
+    rows.sort(key=lambda r: r[1])
+    end = begin + timedelta(days=900)
+    folder, out, ck = tmp_path / "log", str(tmp_path / "out"), str(tmp_path / "ck")
+    folder.mkdir()
+    step = len(rows) // 3 + 1
+    for i in range(4):
+        part = rows[i * step:(i + 1) * step] if i < 3 else [(-1, end, end, "end", None, "GET", "/", 200, 0.0, "-")]
+        pq.write_table(spark.createDataFrame(part, REQUEST_LOG).toArrow(), str(folder / f"part-{i}.parquet"))
+        query = incidents.alert_incidents(spark, str(folder), out, ck)
+        query.awaitTermination()
+        assert query.exception() is None
+    want = mon.incidents(spark.createDataFrame(rows, REQUEST_LOG))
+    got = spark.read.parquet(out).select(*want.columns)
+    assert got.count() == want.count() > 20
+    a, b = differences(got.toPandas(), want.toPandas())
+    assert not a and not b
