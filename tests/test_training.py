@@ -102,8 +102,13 @@ def test_a_number_can_be_declared_a_category(spark):
     doubles = df.withColumn("mother_age", F.col("mother_age").cast("double"))
     error = lambda scored: scored.agg(F.avg(F.abs(F.col("weight_pounds") - F.col("prediction")))).first()[0]
     linear = auto.search(df, df, budget=1, specs=specs)[0].model
+    # Without hidden layers, the network is linear too, and can only learn this from single ages.
+    params = wd.WideDeepParams(hidden=(), passes=30, batch_size=8, learning_rate=0.3)
+    network = wd.fit(df, params, partitions=2, specs=specs)
+    assert error(wd.fit(df, params, partitions=2).transform(df)) > 1
     for rows in (df, doubles):
         assert error(linear.transform(rows)) < 0.4
+        assert error(network.transform(rows)) < 0.4
     with pytest.raises(ValueError):
         auto.feature_stages({"mother_age": "text"})
 
@@ -174,3 +179,45 @@ def test_rare_level_keeps_its_effect_beside_billions_of_rows():
     coef = ls.solve_min_norm(columns, gram, np.array([7 * common + 3 * rare, 7 * common, 3 * rare]))
     assert coef[0] + coef[1] == pytest.approx(7) and coef[0] + coef[2] == pytest.approx(3)
     assert coef[0] == pytest.approx(coef[1] + coef[2])
+
+
+def test_only_a_better_and_new_model_is_deployed(spark):
+    """Predictions made up for the test: fixed errors around known weights."""
+    from cradle.plans.retraining import CURRENT, compare
+
+    class Off:
+        def __init__(self, by):
+            self.by = by
+
+        def transform(self, df):
+            return df.withColumn("prediction", F.col("weight_pounds") + self.by)
+
+    test = spark.createDataFrame([(float(i),) for i in range(5, 10)], "weight_pounds double")
+
+    def decide(bqml, automl, current, metric="mean_absolute_error", limit=1.0):
+        models = {"BQML": Off(bqml), "AutoML": Off(automl), CURRENT: current and Off(current)}
+        rows = {r.candidate: r for r in compare(models, test, metric, {metric: limit}).collect()}
+        assert {r.test_rows for r in rows.values()} == {5}
+        return next(n for n, r in rows.items() if r.is_best), [n for n, r in rows.items() if r.deploy]
+
+    assert decide(0.5, 0.25, None) == ("AutoML", ["AutoML"])
+    assert decide(0.5, 0.5, 0.5) == (CURRENT, [])
+    assert decide(0.5, 0.5, 0.75) == ("BQML", ["BQML"])
+    assert decide(1.0, 1.5, None) == ("BQML", [])
+    assert decide(1.0, 0.5, 2.0, "r2_score", 0.5) == ("AutoML", ["AutoML"])
+
+
+def test_retraining_keeps_earlier_versions(spark, sf0001):
+    from cradle.plans import retraining, training
+    from cradle.training import store
+
+    got = [{r.candidate: r for r in retraining.retrain_with_outcomes(spark, sf0001, budget=3).collect()} for _ in range(2)]
+    versions = spark.read.parquet(training.model_root(spark, sf0001) + "/versions").orderBy("version").collect()
+    assert got[0]["current"].r2_score is None or len(versions) > 1
+    assert sum(r.is_best for r in got[1].values()) == 1 and got[1]["current"].r2_score is not None
+    test = spark.table("cradle.retraining_rows").where("data_split = 'TEST'")
+    for meta in versions:
+        error = store.load(spark, meta).transform(test).agg(F.avg(F.abs(F.col("weight_pounds") - F.col("prediction")))).first()[0]
+        assert error > 0
+    # The last version loaded is the model that the second run compared as the current one.
+    assert versions[-1].version == store.latest(spark, training.model_root(spark, sf0001)).version
