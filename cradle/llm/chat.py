@@ -13,6 +13,9 @@ from cradle.llm.staging import Staged, small_batches
 #: A value {"$result": "<call id>"} in a call's arguments stands for another call's result.
 REFERENCE = "$result"
 CALLS = "array<struct<id:string,name:string,arguments:string>>"
+#: What a tool's schema may say; the last three are for readers only.
+KEYWORDS = {"type", "enum", "minimum", "maximum", "required", "properties", "additionalProperties", "items",
+            "title", "description", "default"}
 KINDS = {"object": dict, "array": list, "string": str, "boolean": bool, "null": type(None)}
 
 
@@ -37,13 +40,18 @@ def schema_errors(value: object, schema: dict, at: str = "") -> list[str]:
     """
     if isinstance(value, dict) and list(value) == [REFERENCE]:
         return []
-    kind = schema.get("type")
     number = isinstance(value, (int, float)) and not isinstance(value, bool)
-    fits = (number and (kind == "number" or float(value).is_integer()) if kind in ("number", "integer")
-            else kind is None or isinstance(value, KINDS[kind]))
+
+    def fits(kind: str) -> bool:
+        if kind in ("number", "integer"):
+            return number and (kind == "number" or isinstance(value, int) or value.is_integer())
+        return isinstance(value, KINDS[kind])
+
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
     where = at or "arguments"
-    if not fits:
-        return [f"{where}: not of type {kind}"]
+    if kinds and not any(map(fits, kinds)):
+        return [f"{where}: not of type {' or '.join(kinds)}"]
     out = [f"{where}: not an allowed value"] if "enum" in schema and value not in schema["enum"] else []
     if number and not schema.get("minimum", value) <= value <= schema.get("maximum", value):
         out.append(f"{where}: out of range")
@@ -60,6 +68,22 @@ def schema_errors(value: object, schema: dict, at: str = "") -> list[str]:
     return out
 
 
+def check_schema(schema: dict) -> None:
+    """Raise an error for a schema that ``schema_errors`` can't check in full."""
+    unknown = set(schema) - KEYWORDS
+    kinds = schema.get("type", [])
+    unknown |= set([kinds] if isinstance(kinds, str) else kinds) - set(KINDS) - {"number", "integer"}
+    if unknown or isinstance(schema.get("additionalProperties"), dict):
+        raise ValueError(f"unsupported in a tool's schema: {sorted(unknown) or 'additionalProperties as a schema'}")
+    for part in [*schema.get("properties", {}).values(), *([schema["items"]] if "items" in schema else [])]:
+        check_schema(part)
+
+
+def _plain(text: str) -> str:
+    """Half a character, as a text cut within an emoji has it, becomes its JSON escape."""
+    return text.encode("utf-8", "backslashreplace").decode()
+
+
 def _references(value: object) -> Iterator[str]:
     if isinstance(value, dict):
         if list(value) == [REFERENCE]:
@@ -79,7 +103,7 @@ def _checked(calls: DataFrame, tools: dict[str, dict]) -> DataFrame:
         try:
             value = json.loads(text or "{}", parse_constant=lambda x: json.loads("!"))
             wrong = schema_errors(value, tools[name]) if name in tools else ["unknown tool"]
-            return {"arguments": canonical(value), "needs": sorted(set(_references(value))), "problems": wrong}
+            return {"arguments": _plain(canonical(value)), "needs": sorted(set(map(_plain, _references(value)))), "problems": [*map(_plain, wrong)]}
         except (ValueError, RecursionError):
             return {"arguments": text, "needs": [], "problems": ["arguments are no JSON"]}
 
@@ -128,8 +152,11 @@ def link_tool_calls(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
     arguments against the tool's schema, a missing result, a result without a call, a repeated id,
     references in a circle or to an unknown or later call. Lines with problems stay. Null roles and
     texts are written as null; rows without conv_id form one conversation of their own. An empty
-    table gives no lines. No step gathers a conversation in one task.
+    table gives no lines. No step gathers a conversation in one task. A schema with keywords that aren't
+    checked here is an error.
     """
+    for schema in tools.values():
+        check_schema(schema)
     messages = messages.select(F.coalesce(F.col("conv_id"), F.lit(-1)).cast("long").alias("conv_id"),
                                F.coalesce(F.col("turn"), F.lit(-1)).cast("long").alias("turn"), "role", "text",
                                F.col("tool_calls").cast(CALLS).alias("tool_calls"), "tool_call_id")

@@ -13,14 +13,14 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from cradle.llm.staging import Staged, small_batches
 
 #: Pivots are drawn from this many of the query vectors.
 PIVOT_SAMPLE = 4096
-#: A component beyond this can't be scored in 64 bits; its vector takes no part.
-LARGEST = 1 << 24
+#: Whole-number components must stay below this.
+LARGEST = 1 << 31
 
 _MATCH = "query_id long, vec_id long, score long"
 
@@ -28,12 +28,17 @@ _MATCH = "query_id long, vec_id long, score long"
 def scaled_vectors(vectors: DataFrame, vec_id: str, embedding: str, scale: int) -> DataFrame:
     """Whole-number vectors (vec_id, v): floor(scale * x) for every component.
 
-    Vectors that are null or hold a null, non-finite or huge component are left out.
+    Vectors that are null or hold a null or non-finite component are left out. A component that doesn't
+    fit 32 bits is an error.
     """
-    v = F.transform(F.col(embedding), lambda x: F.floor(x.cast("double") * scale))
-    fit = F.forall(F.col(embedding), lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double")) * scale < LARGEST))
-    return vectors.filter(F.col(embedding).isNotNull() & F.coalesce(fit, F.lit(False))).select(
-        F.col(vec_id).cast("long").alias("vec_id"), v.cast("array<int>").alias("v"))
+    def scaled(x: Column) -> Column:
+        value = F.floor(x.cast("double") * scale)
+        wide = F.raise_error(F.lit("a vector component is too large for exact scores")).cast("int")
+        return F.when((value >= -LARGEST) & (value < LARGEST), value.cast("int")).otherwise(wide)
+
+    fit = F.forall(F.col(embedding), lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    kept = vectors.filter(F.col(embedding).isNotNull() & F.coalesce(fit, F.lit(False)))
+    return kept.select(F.col(vec_id).cast("long").alias("vec_id"), F.transform(F.col(embedding), scaled).alias("v"))
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
@@ -62,12 +67,12 @@ def _pivots(sample: np.ndarray, count: int) -> np.ndarray:
     return sample[chosen]
 
 
-def nearest(queries: DataFrame, data: DataFrame, k: int, cells: int = 64, group_rows: int = 2048,
+def nearest(queries: DataFrame, data: DataFrame, k: int, cells: int | None = None, group_rows: int = 2048,
             block_rows: int = 4096) -> DataFrame:
     """The k data vectors with the largest inner product for every query: (query_id, rank, vec_id, score).
 
     Both tables have (vec_id, v) as ``scaled_vectors`` gives them; shorter vectors count as filled up
-    with zeros. Scores are exact whole numbers, ties go to the smaller id, and a query never finds
+    with zeros. Scores are exact whole numbers, an error where one doesn't fit a long; ties go to the smaller id, and a query never finds
     its own id. Fewer candidates give fewer rows; an empty side gives none.
     """
     small_batches(data.sparkSession, 4)
@@ -77,6 +82,8 @@ def nearest(queries: DataFrame, data: DataFrame, k: int, cells: int = 64, group_
         return data.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     width, reach = max(size[0], asked[1], 1), float(size[1])
     sample = queries.orderBy(F.xxhash64("vec_id")).limit(PIVOT_SAMPLE).toArrow()["v"].combine_chunks()
+    # As many cells as groups of queries are wanted, within limits.
+    cells = cells or min(1024, max(64, asked[0] // group_rows))
     pivots = _pivots(_matrix(sample, width).astype(float), cells)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,7 +115,7 @@ def nearest(queries: DataFrame, data: DataFrame, k: int, cells: int = 64, group_
     bound = np.full(count, np.inf)
     for r in near:
         bound[r.cell] = r.far + 2 * radius[r.cell]
-    bound = np.where(held > 0, bound * (1 + 1e-9) + 1e-6, -1.0)
+    bound = np.where(held > 0, bound * (1 + 1e-9) + 1e-6 + 1e-7 * np.sqrt(reach), -1.0)
     # Neighbouring cells share a group until it has enough queries.
     groups = np.zeros(count, np.int32)
     free, group = set(np.flatnonzero(held).tolist()), 0
@@ -165,7 +172,12 @@ def _best(ids: np.ndarray, x: np.ndarray, asked: np.ndarray, q: np.ndarray, k: i
     out = []
     for i in range(0, len(asked), 256):
         part = q[i:i + 256]
-        scores = part.astype(float) @ x.T.astype(float) if exact else part.astype(np.int64) @ x.T.astype(np.int64)
+        scores = part.astype(float) @ x.T.astype(float)
+        if not exact:
+            if np.abs(scores).max(initial=0) > 2 ** 63 * (1 - 1e-9):
+                raise OverflowError("a score doesn't fit 64 bits")
+            # Sums that fit are right even where a part of them has wrapped around.
+            scores = part.astype(np.int64) @ x.T.astype(np.int64)
         own = ids[None, :] == asked[i:i + 256, None]
         if len(ids) > k + 1:
             scores = np.where(own, -np.inf if exact else np.iinfo(np.int64).min, scores)

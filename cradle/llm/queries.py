@@ -19,8 +19,8 @@ def archive_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     warc.write_archives(warc.link_copies(pages, "page_id", "html"), path, "page_id", "url", "html",
                         f"{now:%Y-%m-%dT%H:%M:%SZ}", warc.train_dictionary(pages, "html"))
     records = warc.read_archives(spark, path, with_payload=False)
-    return records.select(F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest",
-                          "record_type", F.col("refers_to").cast("long").alias("refers_to"), "target_uri", "problem")
+    return records.select(F.col("record_id").try_cast("long").alias("page_id"), "payload_bytes", "payload_digest",
+                          "record_type", F.col("refers_to").try_cast("long").alias("refers_to"), "target_uri", "problem")
 
 
 def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:

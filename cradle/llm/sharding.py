@@ -2,7 +2,7 @@
 
 Groups of equal texts are ordered by the hash of their text. The smallest capacity that lets a
 greedy pass fit all groups into the shards is found by binary search, and the shards are cut there.
-The search runs on sums over hash ranges, of which the driver holds a few thousand; only ranges in
+A group above the capacity has a shard to itself, so the others still share the rest evenly. The search runs on sums over hash ranges, of which the driver holds a few thousand; only ranges in
 which a cut can fall are looked at more closely, until they are single groups.
 """
 
@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 from cradle.llm.staging import Staged
 
 FIRST_BITS, MORE_BITS = 12, 6
+#: A group is heavy from this part of an even shard on.
+HEAVY = 4
 SLOT_BUCKETS = 1024
 
 
@@ -23,25 +25,29 @@ def greedy_cuts(ends: list[int], whole: list[bool], capacity: int, shards: int,
                 split: bool) -> list[int] | None:
     """Ends of the shards that a greedy pass fills up to ``capacity``; None if they don't suffice.
 
-    ``ends`` are running sums from 0. With ``split``, a part that isn't ``whole`` may be cut anywhere.
+    ``ends`` are running sums from 0. A ``whole`` part above the capacity has a shard to itself. With
+    ``split``, any other part may be cut anywhere.
     """
     at, cuts = 0, []
     for _ in range(shards):
         limit = at + capacity
+        if limit < ends[-1]:
+            part = bisect_right(ends, limit) - 1
+            limit = limit if split and not whole[part] else ends[part]
+            if limit <= at:
+                if not whole[part]:
+                    return None
+                limit = ends[part + 1]
         if limit >= ends[-1]:
             return cuts
-        part = bisect_right(ends, limit) - 1
-        limit = limit if split and not whole[part] else ends[part]
-        if limit <= at:
-            return None
         at = limit
         cuts.append(at)
     return None
 
 
-def least_capacity(ends: list[int], whole: list[bool], shards: int, split: bool) -> int:
-    """Binary search for the smallest capacity with which the greedy pass succeeds."""
-    low, high = -(-ends[-1] // shards), ends[-1]
+def least_capacity(ends: list[int], whole: list[bool], shards: int, split: bool, low: int = 1) -> int:
+    """Binary search, from ``low`` on, for the smallest capacity with which the greedy pass succeeds."""
+    high = max(low, ends[-1])
     while low < high:
         middle = (low + high) // 2
         if greedy_cuts(ends, whole, middle, shards, split) is None:
@@ -51,26 +57,50 @@ def least_capacity(ends: list[int], whole: list[bool], shards: int, split: bool)
     return low
 
 
-def _parts(groups: DataFrame, bits: int, inside: list[tuple[int, int]] | None) -> list[tuple]:
-    """First key, last key and bytes of each hash range that holds groups, in key order."""
+def heavy_groups(groups: DataFrame, shards: int) -> tuple[list[int], int]:
+    """Keys of the groups that need not fit an even share of the rest, and the bytes of that rest.
+
+    The driver gets at most HEAVY * shards groups for each halving of the rest.
+    """
+    rest, found = groups.agg(F.sum("bytes")).first()[0] or 0, {}
+    while rest:
+        new = groups.filter(F.col("bytes") * (HEAVY * shards) > rest).filter(~F.col("key").isin(list(found))).collect()
+        if not new:
+            break
+        found |= {r.key: r.bytes for r in new}
+        rest -= sum(r.bytes for r in new)
+    return sorted(found), rest
+
+
+def _parts(groups: DataFrame, bits: int, inside: list[tuple[int, int]] | None, heavy: list[int]) -> list[tuple]:
+    """First key, last key and bytes of each hash range that holds groups, in key order.
+
+    Heavy groups are parts of their own and divide the ranges that they lie in.
+    """
     if inside is not None:
         where = F.lit(False)
         for low, high in inside:
             where |= F.col("key").between(low, high)
         groups = groups.filter(where)
-    rows = (groups.groupBy(F.shiftright("key", 64 - bits).alias("range"))
+    near = F.lit(0)
+    if heavy:
+        keys = F.array(*map(F.lit, heavy))
+        near = F.size(F.filter(keys, lambda k: k <= F.col("key"))) + F.size(F.filter(keys, lambda k: k < F.col("key")))
+    rows = (groups.groupBy(F.shiftright("key", 64 - bits).alias("range"), near.alias("near"))
             .agg(F.min("key").alias("low"), F.max("key").alias("high"), F.sum("bytes").alias("bytes")).collect())
     return sorted((r.low, r.high, r.bytes) for r in rows)
 
 
 def find_cuts(groups: DataFrame, shards: int) -> list[int]:
     """First key of every shard but the first, for groups (key, bytes) with distinct keys."""
-    bits, parts = FIRST_BITS, _parts(groups, FIRST_BITS, None)
+    heavy, rest = heavy_groups(groups, shards)
+    low = max(1, -(-rest // shards))
+    bits, parts = FIRST_BITS, _parts(groups, FIRST_BITS, None, heavy)
     while parts:
         ends = [0, *accumulate(p[2] for p in parts)]
         whole = [p[0] == p[1] for p in parts]
-        least = least_capacity(ends, whole, shards, True)
-        most = least_capacity(ends, whole, shards, False)
+        least = least_capacity(ends, whole, shards, True, low)
+        most = least_capacity(ends, whole, shards, False, low)
         cuts = greedy_cuts(ends, whole, most, shards, False)
         near = sorted({i for a, b in zip(greedy_cuts(ends, whole, least, shards, True), [*cuts, *[ends[-1]] * shards])
                        for i in range(bisect_right(ends, min(a, b)) - 1, min(bisect_right(ends, max(a, b)), len(parts)))
@@ -84,7 +114,7 @@ def find_cuts(groups: DataFrame, shards: int) -> list[int]:
             else:
                 spans.append([i, i])
         bits = min(64, bits + MORE_BITS)
-        finer = _parts(groups, bits, [(parts[a][0], parts[b][1]) for a, b in spans])
+        finer = _parts(groups, bits, [(parts[a][0], parts[b][1]) for a, b in spans], heavy)
         parts = sorted([p for i, p in enumerate(parts) if i not in set(near)] + finer)
     return []
 
@@ -93,7 +123,7 @@ def assign_shards(docs: DataFrame, shards: int, doc_id: str = "doc_id", text: st
     """Give every document a shard and a slot: (doc_id, size, text_crc32, shard, slot).
 
     Size is the text's bytes plus 1. The largest shard is as small as any cut of the ordered groups
-    allows. Null texts form one group, of size 1 each, and empty texts another; repeated ids get slots of their own. An
+    allows, and so are the others beside groups that fill a shard. A text of any length is only measured and hashed. Null texts form one group, of size 1 each, and empty texts another; repeated ids get slots of their own. An
     empty table gives an empty result. Slots count from 0 within a shard without gaps; they are
     numbered in parts, so that neither a shard nor a large group of copies meets in one task.
     """

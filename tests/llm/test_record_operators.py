@@ -102,5 +102,33 @@ def test_tool_calls_are_ordered_and_checked(spark):
     assert len(got) == 4 + 9 + 2 + 3 and chat.link_tool_calls(df.limit(0), TOOLS).count() == 0
 
 
+def test_odd_arguments_and_schemas(spark):
+    """Arguments made up for the test: half an emoji, huge numbers, and several allowed types."""
+    tools = {"say": {"type": "object", "properties": {"a": {"type": ["string", "null"]}, "n": {"type": "integer"}}}}
+    given = {"half": '{"a": "\\ud83d"}', "big": '{"n": 1' + "0" * 400 + "}", "bigger": '{"n": 1' + "0" * 5000 + "}", "null": '{"a": null}', "bad": '{"a": 1, "n": 1e999}'}
+    rows = [(1, 1, "assistant", None, [(i, "say", a) for i, a in given.items()], None)]
+    df = spark.createDataFrame(rows, f"conv_id long, turn long, role string, text string, tool_calls {chat.CALLS}, tool_call_id string")
+    got = {json.loads(r.line).get("id"): r for r in chat.link_tool_calls(df, tools).collect()}
+    wrong = {i: [p for p in got[i].problems if p != "no result"] for i in given}
+    assert wrong["half"] == wrong["big"] == wrong["null"] == [] and wrong["bad"] and wrong["bigger"] == ["arguments are no JSON"]
+    assert json.loads(got["half"].line)["arguments"] == {"a": "\ud83d"} and "\\ud83d" in got["half"].line
+    for schema in ({"pattern": "x"}, {"properties": {"a": {"type": "text"}}}, {"items": {"maxLength": 3}}):
+        with pytest.raises(ValueError):
+            chat.link_tool_calls(df, {"say": schema})
+
+
+def test_large_components_are_scored_exactly(spark):
+    rows = [(0, [1.0, 2.0]), (1, [70000.0, -3.0]), (2, [8e6, 8e6]), (3, [-8e6, 0.5]), (4, [0.25, float("-inf")])]
+    scaled = neighbors.scaled_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id", "embedding", 256)
+    held = {r.vec_id: r.v for r in scaled.collect()}
+    assert set(held) == {0, 1, 2, 3}
+    got = {(r.query_id, r.rank): (r.vec_id, r.score) for r in neighbors.nearest(scaled.filter("vec_id < 4"), scaled, 3).collect()}
+    for q in held:
+        scores = sorted((-sum(a * b for a, b in zip(held[q], v)), i) for i, v in held.items() if i != q)
+        assert [got[q, n + 1] for n in range(3)] == [(i, -s) for s, i in scores]
+    with pytest.raises(Exception, match="too large"):
+        neighbors.scaled_vectors(spark.createDataFrame([(1, [1e9])], "vec_id long, embedding array<double>"), "vec_id", "embedding", 256).collect()
+
+
 def test_canonical_json():
     assert chat.canonical({"b": [1.0, 2.5], "a": "é"}) == '{"a":"é","b":[1,2.5]}'

@@ -165,7 +165,28 @@ def test_capacity_search_against_all_cuts():
                 return ends[-1] - ends[first]
             return min(max(ends[i] - ends[first], best(i, left - 1)) for i in range(first, len(ends)))
 
-        assert sharding.least_capacity(ends, [True] * len(sizes), shards, False) == best(0, shards)
+        whole = [True] * len(sizes)
+        cuts = sharding.greedy_cuts(ends, whole, sharding.least_capacity(ends, whole, shards, False), shards, False)
+        marks = [0, *cuts, ends[-1]]
+        assert len(cuts) < shards and set(marks) <= set(ends) and max(b - a for a, b in zip(marks, marks[1:])) == best(0, shards)
+
+
+@pytest.mark.parametrize("copies", [[], [1500], [1500, 300, 100]])
+def test_large_groups_leave_the_other_shards_even(spark, copies):
+    """Texts made up for the test; copies of the first ones hold up to two thirds of all bytes."""
+    texts = [f"text {i} " * (i % 17 + 1) for i in range(2000)]
+    common = [f"common {i} " * 9 for i in range(len(copies))]
+    rows = texts + [t for t, n in zip(common, copies) for _ in range(n)]
+    got = sharding.assign_shards(documents(spark, rows), 16).collect()
+    sizes, where = Counter(), defaultdict(set)
+    for r in got:
+        sizes[r.shard] += r.size
+        where[rows[r.doc_id]].add(r.shard)
+    assert len(sizes) == 16 and all(len(s) == 1 for s in where.values())
+    full = {next(iter(where[t])) for t, n in zip(common, copies) if n * (len(t) + 1) > sum(sizes.values()) / 16}
+    rest = sorted(n for s, n in sizes.items() if s not in full)
+    # Beside a large group, a shard may end early; all others are near equal.
+    assert rest[len(full) + 1] > 0.9 * rest[-1]
 
 
 def test_packing_round_trip_and_proportions(spark, texts):
