@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import StructType
 
 from cradle.llm.staging import small_batches
 from cradle.llm.text import steps, words
@@ -141,13 +142,13 @@ def best_labels(scores: np.ndarray, marks: np.ndarray, penalty: float) -> np.nda
 
 
 def label_languages(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "text",
-                    penalty: float = 12.0) -> DataFrame:
+                    penalty: float = 12.0, carry: bool = False) -> DataFrame:
     """Main language, its share and all spans of every text: (doc_id, lang_pred, score, spans).
 
     Spans give a language and the first and last byte (exclusive) of consecutive words in it. The
     main language covers most bytes of words; its share of them is the score. A text that is null or
     has no letter, and every text under an empty model, gives ``und``, 0 and no spans. Repeated ids
-    give a row each.
+    give a row each, and so do nulls. With ``carry``, ``row`` holds the document's own columns.
     """
     names = pa.array([*model.languages, "und"])
     span = pa.struct([("lang", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
@@ -174,14 +175,15 @@ def label_languages(docs: DataFrame, model: Model, doc_id: str = "doc_id", text:
                                                 pa.array(stops[last].astype(np.int32))], fields=list(span))
             lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(at, marks).astype(np.int32)), spans)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], names.take(pa.array(np.where(total > 0, main, count))),
-                                              pa.array(score), lists], ["doc_id", "lang_pred", "score", "spans"])
+                                              pa.array(score), lists, *([batch["row"]] if carry else [])], out.names)
 
+    own = [F.struct("*").alias("row")] if carry else []
     rows = docs.select(F.col(doc_id).alias("doc_id"),
-                       F.when(F.col(text).rlike(r"\p{L}"), F.col(text)).alias("text"))
-    kind = dict(rows.dtypes)["doc_id"]
-    out = f"doc_id {kind}, lang_pred string, score double, spans array<struct<lang:string,start:int,end:int>>"
+                       F.when(F.col(text).rlike(r"\p{L}"), F.col(text)).alias("text"), *own)
+    out = StructType([rows.schema["doc_id"], *StructType.fromDDL(
+        "lang_pred string, score double, spans array<struct<lang:string,start:int,end:int>>"), *rows.schema[2:]])
     if not model.languages:
         return rows.select("doc_id", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"),
-                           F.array().cast("array<struct<lang:string,start:int,end:int>>").alias("spans"))
+                           F.array().cast("array<struct<lang:string,start:int,end:int>>").alias("spans"), *rows.columns[2:])
     small_batches(docs.sparkSession)
     return rows.mapInArrow(label, out)

@@ -87,16 +87,18 @@ def distance(counts: Column, reference: list[float]) -> Column:
         counts, q, lambda c, b: let(c / n, lambda a: part(a, b) + part(b, a)))) / 2)))
 
 
-def judge(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
+def judge(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang", carry: bool = False) -> DataFrame:
     """Counts and verdict for every document.
 
     Returns (doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
     char_distance, word_distance, kept). The references are the mean histograms of the documents
     whose language is one of COMMON_WORDS; without any such document only the base rule counts. A
     distance is null where the text is too short for it, and then it never rejects. Null texts count
-    as empty and fail the base rule. Repeated ids give a row each.
+    as empty and fail the base rule. Repeated ids give a row each, and so do nulls. With ``carry``, ``row``
+    holds the document's own columns, so that documents can be chosen without a join.
     """
-    staged = Staged(docs.select(F.col(doc_id).alias("doc_id"), F.col(lang).alias("lang"), text_counts(F.col(text)).alias("n")), "counts").df
+    own = [F.struct("*").alias("row")] if carry else []
+    staged = Staged(docs.select(F.col(doc_id).alias("doc_id"), F.col(lang).alias("lang"), text_counts(F.col(text)).alias("n"), *own), "counts").df
     n = F.col("n")
     chars, common = n["char"]["chars"], n["common"]
     total = lambda a: F.aggregate(a, F.lit(0.0), lambda s, x: s + x)
@@ -111,6 +113,6 @@ def judge(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str
         far = [F.when(total(chars) >= LEAST_CHARS, nearest(chars, "c", 6)), F.when(total(common) >= LEAST_COMMON, nearest(common, "w", len(WORDS)))]
     rows = staged.select("doc_id", n["n_words"].alias("n_words"), n["char"]["word_chars"].alias("word_chars"), n["char"]["n_symbols"].alias("n_symbols"),
                          n["n_dup_lines"].alias("n_dup_lines"), n["n_repeat_words"].alias("n_repeat_words"), failed.alias("base_failed"),
-                         far[0].alias("char_distance"), far[1].alias("word_distance"))
+                         far[0].alias("char_distance"), far[1].alias("word_distance"), *(["row"] if carry else []))
     off = (F.coalesce(F.col("char_distance"), F.lit(0.0)) > FAR_CHARS) | (F.coalesce(F.col("word_distance"), F.lit(0.0)) > FAR_WORDS)
     return rows.withColumn("kept", ~F.col("base_failed") & ~off)
