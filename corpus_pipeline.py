@@ -15,15 +15,14 @@ from cradle.llm.staging import Staged
 
 
 def drop_poor_text(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Leave out documents that the quality rules reject."""
-    return docs.join(quality.judge(docs).filter(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Leave out documents that the quality rules reject, with or without an id."""
+    return quality.judge(docs, carry=True).filter("kept").select("row.*")
 
 
 def drop_unclear_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Leave out documents without words and those that no language covers by half."""
-    found = language.label_languages(docs, language.fit(docs))
-    unclear = found.filter((F.col("lang_pred") == "und") | (F.col("score") < 0.5)).select("doc_id")
-    return docs.join(unclear, "doc_id", "left_anti").select(docs.columns)
+    """Leave out documents without words and those that no language covers by half, with or without an id."""
+    found = language.label_languages(docs, language.fit(docs), carry=True)
+    return found.filter((F.col("lang_pred") != "und") & (F.col("score") >= 0.5)).select("row.*")
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -58,8 +57,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder."""
-    docs = spark.read.parquet(f"{source_dir}/documents.parquet")
+    """Apply all stages to the documents of a folder. Only the last result stays in the shared folder."""
+    docs, last = spark.read.parquet(f"{source_dir}/documents.parquet"), None
     for name, stage in STAGES:
-        docs = Staged(stage(spark, docs, source_dir), name.replace(" ", "-")).df
+        written = Staged(stage(spark, docs, source_dir), name.replace(" ", "-"))
+        if last is not None:
+            last.drop()
+        docs, last = written.df, written
     return docs
