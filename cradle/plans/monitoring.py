@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cradle.operators import monitor as mon
+from cradle.operators.latency_history import LatencyHistory
 from cradle.plans.common import save, table
+from cradle.session import shared_path
+from cradle.sources.tables import table_path
 
 WINDOWS_TABLE = "service_windows"
 
@@ -66,3 +70,11 @@ def ingestion_lateness_report(spark: SparkSession, source_dir: str,
                               allowed_seconds: int = 600) -> DataFrame:
     """How late log rows arrive, per service and hour, against the stream allowance."""
     return mon.ingestion_lateness(_log(spark, source_dir), allowed_seconds)
+
+
+def latency_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly and daily latency percentiles, after adding what the log has had since the last run."""
+    tag = hashlib.sha1(table_path(source_dir, "request_log").encode("utf-8")).hexdigest()[:12]
+    history = LatencyHistory(spark, shared_path(spark, "latency_history", tag))
+    history.add(_log(spark, source_dir))
+    return history.periods()
