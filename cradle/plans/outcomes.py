@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from cradle.functions.serving import utc_date
 from cradle.operators import evaluate as ev
+from cradle.operators import gradual_rollout as gr
 from cradle.operators import outcomes as oc
 from cradle.operators import rollout as ro
 from cradle.plans.common import save, table
 from cradle.plans.responses import decoded_responses
 
 SPLIT_TABLE = "next_traffic_split"
+CHALLENGER_TABLE = "challenger_shares"
 
 
 def _labelled(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -55,3 +57,14 @@ def rollout_decision(spark: SparkSession, source_dir: str, metric: str = ev.DEFA
         "endpoint_id", "deployed_model_id", "labelled", "metric_value", "is_best", "passes_gate",
         F.when(promoted, F.col("share_percent")).otherwise(F.col("traffic_percent"))
         .alias("next_percent")), SPLIT_TABLE)
+
+
+def gradual_rollout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Widen, hold or roll back each endpoint's newest model day by day; the shares that follow
+    replace the old table."""
+    decisions = save(gr.decide(decoded_responses(spark, source_dir), table(spark, source_dir, "birth_outcomes"),
+                               table(spark, source_dir, "deployments")), f"{CHALLENGER_TABLE}_by_day")
+    latest = decisions.groupBy("endpoint_id").agg(F.max_by(F.struct("challenger", "percent"), "day").alias("last"))
+    save(latest.select("endpoint_id", F.col("last.challenger").alias("deployed_model_id"), F.col("last.percent").alias("percent")),
+         CHALLENGER_TABLE)
+    return decisions
