@@ -95,6 +95,29 @@ def test_wide_deep_learns_and_reloads(spark):
     assert np.allclose(reloaded.prediction, scored.prediction, atol=1e-9)
 
 
+def test_synchronous_steps_equal_steps_on_joined_batches(spark):
+    """With batches as large as the parts, each pass is one step on all rows."""
+    train = prepared_sample(spark, n=400)
+    params = wd.WideDeepParams(hidden=(8, 4), passes=6, batch_size=500, synchronous=True)
+    encoding = fit_encoding(train)
+    model = wd.fit(train, params, encoding=encoding, partitions=4)
+    pdf = train.toPandas()
+    x, y = encoding.matrix(pdf), pdf["weight_pounds"].to_numpy() - encoding.label_mean
+    theta = wd.initial_parameters(encoding.width, params)
+    accum = np.full(theta.size, params.initial_accumulator)
+    for _ in range(params.passes):
+        _, g = wd.loss_and_gradient(theta, x, y, params.hidden)
+        accum += g * g
+        theta -= params.learning_rate * g / np.sqrt(accum)
+    assert np.allclose(model.theta, theta, atol=1e-3)
+    # Parts of different sizes take different numbers of steps; the pass still ends.
+    small = wd.WideDeepParams(hidden=(8, 4), passes=3, batch_size=60, synchronous=True)
+    again = [wd.fit(train, small, encoding=encoding, partitions=3).theta for _ in range(2)]
+    assert np.array_equal(*again)
+    loss = lambda t: wd.loss_and_gradient(t, x, y, small.hidden)[0]
+    assert loss(again[0]) < loss(wd.initial_parameters(encoding.width, small))
+
+
 def test_a_number_can_be_declared_a_category(spark):
     """Effects that no straight line fits are learned from single ages."""
     df = prepared_sample(spark).withColumn("weight_pounds", F.when(F.col("mother_age") % 2 == 0, 5.0).otherwise(8.0))
