@@ -18,9 +18,9 @@ from cradle.llm.staging import small_batches
 from cradle.llm.text import hash_ranges, steps, words
 
 #: About how many documents a model is fitted on at most, and the longest text among them in bytes.
-FIT_DOCUMENTS, FIT_BYTES = 12_000, 1 << 15
+FIT_DOCUMENTS, FIT_BYTES = 8_000, 1 << 15
 #: Words after which a sentence is cut while fitting; sentences are scored whole.
-FIT_SENTENCE = 200
+FIT_SENTENCE = 50
 #: Bytes of the word beginnings that are features, besides whole words.
 BEGINNINGS = range(4, 9)
 #: Least log-likelihood ratio of a feature, and the share of toxic documents that marks a word.
@@ -127,14 +127,34 @@ def describe(chances: np.ndarray, before: np.ndarray) -> np.ndarray:
     return np.stack([np.ones(len(n)), np.log1p(4 * total), np.log1p(1000 * total / np.maximum(n, 1))], 1)
 
 
+class Sentences:
+    """Tells sentences that were met before, so that copies of a text are learned from once."""
+
+    def __init__(self) -> None:
+        self.seen = np.zeros(0, np.uint64)
+
+    def fresh(self, raw: np.ndarray, starts: np.ndarray, stops: np.ndarray, new: np.ndarray) -> np.ndarray:
+        """Which words stand in sentences that are met for the first time."""
+        begin = np.flatnonzero(new)
+        if not len(begin):
+            return np.zeros(0, bool)
+        hashes = hash_ranges(raw, starts[begin], stops[np.append(begin[1:], len(starts)) - 1])
+        first = np.zeros(len(begin), bool)
+        first[np.unique(hashes, return_index=True)[1]] = True
+        first &= ~np.isin(hashes, self.seen)
+        self.seen = np.concatenate([self.seen, hashes[first]])
+        return np.repeat(first, np.diff(np.append(begin, len(starts))))
+
+
 def associated(column: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Features found in toxic documents far more often than elsewhere, and the share of toxic ones."""
-    found = []
+    found, sentences = [], Sentences()
     for first, last, raw, ends in steps(column):
         raw = lower(raw)
-        starts, stops, before, _ = tokens(raw, ends)
-        doc = np.repeat(np.arange(first, last), np.diff(before))
-        for hashes in features(raw, starts, stops):
+        starts, stops, before, new = tokens(raw, ends)
+        fresh = sentences.fresh(raw, starts, stops, new)
+        doc = np.repeat(np.arange(first, last), np.diff(before))[fresh]
+        for hashes in features(raw, starts[fresh], stops[fresh]):
             at = np.lexsort((doc, hashes))
             value, own = hashes[at], doc[at]
             once = np.ones(len(at), bool)
@@ -153,7 +173,7 @@ def associated(column: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndar
     return values[chosen], ((k + base) / (n + 1))[chosen]
 
 
-def fit_tagger(column: pa.Array, toxic: np.ndarray, rounds: int = 200, rate: float = 0.1, decay: float = 1e-3) -> Tagger:
+def fit_tagger(column: pa.Array, toxic: np.ndarray, rounds: int = 100, rate: float = 0.2, decay: float = 1e-3) -> Tagger:
     """Fit a tagger to texts and their 0/1 labels. Without both labels, every text scores the base rate."""
     base = toxic.mean() if len(toxic) else 0.0
     rest = np.array([np.log((base * len(toxic) + 0.5) / ((1 - base) * len(toxic) + 0.5)), 0.0, 0.0])
@@ -164,11 +184,13 @@ def fit_tagger(column: pa.Array, toxic: np.ndarray, rounds: int = 200, rate: flo
 
     # Sentences without known features differ in length only, so one of each length stands for all.
     word, feature, tags, sizes, plain = [], [], [], [], np.zeros(0, np.int64)
-    offset = 0
+    offset, sentences = 0, Sentences()
     for first, last, raw, ends in steps(column):
         raw = lower(raw)
         starts, stops, before, new = tokens(raw, ends)
-        doc = np.repeat(np.arange(first, last), np.diff(before))
+        fresh = sentences.fresh(raw, starts, stops, new)
+        doc = np.repeat(np.arange(first, last), np.diff(before))[fresh]
+        starts, stops, new = starts[fresh], stops[fresh], new[fresh]
         w, f = tagger.find(features(raw, starts, stops))
         at = np.arange(len(new))
         new |= (at - np.maximum.accumulate(np.where(new, at, 0))) % FIT_SENTENCE == 0
