@@ -54,7 +54,7 @@ def compare(models: dict, test: DataFrame, metric: str, thresholds: dict[str, fl
     scored = [m.transform(test).withColumn("candidate", F.lit(name)) for name, m in models.items() if m]
     measured = ev.regression_metrics(reduce(DataFrame.unionByName, scored), by=("candidate",))
     names = spark.createDataFrame([(name,) for name in models], "candidate string")
-    rows = names.join(measured, "candidate", "left").withColumn("test_rows", F.lit(test.count()))
+    rows = names.join(measured, "candidate", "left").withColumn("test_rows", F.lit(test.count()).cast("long"))
     ranked = ev.rank_candidates(rows, metric, by=(), candidate="candidate", priority=PRIORITY)
     best = F.col("rank") == 1
     deploy = best & (F.col("candidate") != CURRENT) & ev.passes(F.col(metric), metric, thresholds.get(metric))
