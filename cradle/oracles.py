@@ -13,7 +13,8 @@ from functools import cache
 from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "plans" / "sql"
-BUILDING_BLOCKS = {"windowed_log", "windowed_log_300", "latency_breaches", "decoded_responses"}
+BUILDING_BLOCKS = {"windowed_log", "windowed_log_300", "latency_breaches", "decoded_responses",
+                   "unanswered_requests"}
 _PLACEHOLDER = re.compile(r"\{(\w+)\}")
 
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cradle.operators import demand
 from cradle.operators import monitor as mon
 from cradle.operators.latency_history import LatencyHistory
 from cradle.plans.common import save, table
@@ -78,3 +79,9 @@ def latency_history(spark: SparkSession, source_dir: str) -> DataFrame:
     history = LatencyHistory(spark, shared_path(spark, "latency_history", tag))
     history.add(_log(spark, source_dir))
     return history.periods()
+
+
+def instance_demand(spark: SparkSession, source_dir: str, period: int = mon.DEFAULT_PERIOD,
+                    concurrency: int = demand.CONCURRENCY, max_instances: int = demand.MAX_INSTANCES) -> DataFrame:
+    """Instances that each web service needs at its busiest moments, against its limit."""
+    return demand.instance_demand(_log(spark, source_dir), period, concurrency, max_instances)

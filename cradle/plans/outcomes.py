@@ -29,6 +29,11 @@ def online_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
     return oc.accuracy(_labelled(spark, source_dir), ("deployed_model_id", "day"))
 
 
+def warning_hit_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each deployed model's weight warnings were right, and how many it missed."""
+    return oc.band_hits(_labelled(spark, source_dir), "deployed_model_id")
+
+
 def rollout_decision(spark: SparkSession, source_dir: str, metric: str = ev.DEFAULT_METRIC,
                      thresholds: dict[str, float] = ev.THRESHOLDS,
                      percent: float = 100.0) -> DataFrame:

@@ -14,6 +14,7 @@ from cradle.plans import training as tr
 from cradle.plans.common import save, table
 from cradle.plans.preparation import prepared_rows
 from cradle.plans.requests import validated_requests
+from cradle.plans.responses import decoded_responses
 from cradle.training import store
 from cradle.training.encoding import FEATURES, LABEL
 
@@ -43,6 +44,20 @@ def retraining_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [p.withColumns(numbers) for p in parts])
 
 
+def shadow_test(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The saved winner on past requests with a known weight, beside the models that answered them.
+
+    Each request is scored once, however often it was answered. Nothing is fitted here: without a
+    saved model, the new model's columns are null.
+    """
+    known = oc.known_weights(table(spark, source_dir, "birth_outcomes"))
+    asked = validated_requests(spark, source_dir).where("valid").select("request_id", *FEATURES).join(known, "request_id")
+    saved = store.latest(spark, tr.model_root(spark, source_dir))
+    new = store.load(spark, saved).transform(asked) if saved else asked.withColumn("prediction", F.lit(None).cast("double"))
+    served = decoded_responses(spark, source_dir).select("request_id", "deployed_model_id", "prediction")
+    return oc.shadow_errors(served, new.select("request_id", LABEL, F.col("prediction").alias("new_prediction")))
+
+
 def compare(models: dict, test: DataFrame, metric: str, thresholds: dict[str, float]) -> DataFrame:
     """Metrics of every candidate over the same rows, the best one, and whether to deploy it.
 

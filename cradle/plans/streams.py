@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cradle.session import path_status, shared_path
 from cradle.sources.tables import table_path
-from cradle.streaming import incidents, jobs
+from cradle.streaming import corrections, incidents, jobs, unanswered
 
 
 def stream_dirs(spark: SparkSession, job: str, source: str | Sequence[str]) -> tuple[str, str]:
@@ -70,3 +70,20 @@ def alert_incidents_from(spark: SparkSession, source: str | Sequence[str]) -> Da
     output, checkpoint = stream_dirs(spark, "alert_incidents", source)
     _run(incidents.alert_incidents(spark, source, output, checkpoint))
     return spark.read.schema(incidents.INCIDENTS).parquet(output)
+
+
+def unanswered_requests_from(spark: SparkSession, requests: Sequence[str], responses: Sequence[str]) -> DataFrame:
+    """Requests without a usable answer in time, from the tables under ``requests`` and ``responses``."""
+    output, checkpoint = stream_dirs(spark, "unanswered_requests", [*requests, *responses])
+    _run(unanswered.unanswered_requests(spark, requests, responses, output, checkpoint))
+    return spark.read.schema(unanswered.UNANSWERED).parquet(output)
+
+
+def monitor_corrections_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monitoring windows of the request log, corrected for rows of any lateness."""
+    source = table_path(source_dir, "request_log")
+    output, checkpoint = stream_dirs(spark, "corrected_windows", source)
+    _run(corrections.corrected_windows(spark, source, output, checkpoint))
+    if path_status(spark, output) is None:
+        return spark.createDataFrame([], corrections.WINDOWS)
+    return corrections.published_windows(spark, output)

@@ -106,9 +106,14 @@ def _service_windows(series: DataFrame, period: int) -> DataFrame:
     return agg.withColumn("window_start", F.col("window.start")).drop("window")
 
 
+def window_totals(once: DataFrame, period: int, q: float) -> DataFrame:
+    """Windows per service: requests, 4xx errors and the mean latency quantile of its series."""
+    return _service_windows(_series_windows(once, period, q), period)
+
+
 def service_totals(log: DataFrame, period: int, q: float, lateness: str) -> DataFrame:
-    """Closed windows per service: requests, 4xx errors and the mean latency quantile of its series."""
-    return _service_windows(_series_windows(log_once(log, lateness), period, q), period)
+    """As :func:`window_totals`, for closed windows of a watermarked log."""
+    return window_totals(log_once(log, lateness), period, q)
 
 
 def service_window_stream(log: DataFrame, period: int = mon.DEFAULT_PERIOD,

@@ -11,10 +11,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from compare import differences
+from compare import differences, duck
+from cradle import oracles
 from cradle.operators import monitor as mon
 from cradle.plans.requests import scored_requests
-from cradle.streaming import jobs
+from cradle.sources.tables import PREDICTION_REQUESTS, PREDICTION_RESPONSES, REQUEST_LOG
+from cradle.streaming import corrections, jobs, unanswered
 
 
 def chunked_copy(spark, src: str, folder: str, parts: int, order: str) -> list:
@@ -136,7 +138,6 @@ def test_incident_stream_neither_loses_repeats_nor_splits(spark, tmp_path):
     """
     from datetime import datetime, timedelta, timezone
 
-    from cradle.sources.tables import REQUEST_LOG
     from cradle.streaming import incidents
 
     begin = datetime(2026, 3, 2, tzinfo=timezone.utc)
@@ -165,3 +166,76 @@ def test_incident_stream_neither_loses_repeats_nor_splits(spark, tmp_path):
     assert got.count() == want.count() > 20
     a, b = differences(got.toPandas(), want.toPandas())
     assert not a and not b
+
+
+def test_windows_are_corrected_for_late_rows(spark, sf001, log_chunks, tmp_path):
+    """Late rows in every file, none dropped, with a stop between files."""
+    folder, _ = log_chunks
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def start(available_now):
+        return corrections.corrected_windows(spark, folder, out, ck, max_files_per_trigger=1,
+                                             available_now=available_now, interval="1 second")
+
+    run_in_two_legs(start)
+    want = mon.service_windows(spark.read.parquet(os.path.join(sf001, "request_log.parquet")))
+    a, b = differences(corrections.published_windows(spark, out).toPandas(), want.toPandas())
+    assert not a and not b
+
+
+def test_correction_broken_off_while_writing(spark, tmp_path, monkeypatch):
+    """A log made up for the test; its second batch fails after its rows are kept, then runs again."""
+    from datetime import datetime, timedelta, timezone
+
+    begin = datetime(2026, 3, 2, tzinfo=timezone.utc)
+    rows = [(i, begin + timedelta(seconds=37 * i), begin, "a", None if i % 3 else "r", "GET", "/", 404 if i % 5 == 0 else None,
+             float(i) if i % 4 else None, "-") for i in range(400)]
+    first = spark.createDataFrame(rows[::2], REQUEST_LOG)
+    second = spark.createDataFrame(rows[1::2] + rows[:40], REQUEST_LOG)
+    sink = corrections.WindowCorrector(str(tmp_path / "out"), str(tmp_path / "rows"))
+    sink(first, 0)
+    replace, written = corrections._replace, []
+
+    def fail_on_windows(df, path, *partitions):
+        if path == sink.output:
+            raise OSError("lost")
+        written.append(path)
+        replace(df, path, *partitions)
+
+    monkeypatch.setattr(corrections, "_replace", fail_on_windows)
+    with pytest.raises(OSError):
+        sink(second, 1)
+    assert written == [sink.rows]
+    monkeypatch.setattr(corrections, "_replace", replace)
+    sink(second, 1)
+    sink(spark.createDataFrame([], REQUEST_LOG), 2)
+    want = mon.service_windows(spark.createDataFrame(rows, REQUEST_LOG))
+    a, b = differences(corrections.published_windows(spark, sink.output).toPandas(), want.toPandas())
+    assert not a and not b
+
+
+@pytest.mark.parametrize("ahead", ["requests", "responses"])
+def test_unanswered_requests_with_one_stream_ahead(spark, sf0001, tmp_path, ahead):
+    """One table comes in a single file, the other in four, with a stop between them. The last file of
+    each has a row in the far future, made up to end the stream."""
+    from datetime import datetime, timezone
+
+    end = datetime(2200, 1, 1, tzinfo=timezone.utc)
+    last = {"requests": ((-1, "end", end, "-", *[None] * 6), PREDICTION_REQUESTS, "sent_at"),
+            "responses": ((-2, "end", end, 200, None, None), PREDICTION_RESPONSES, "received_at")}
+    for name, (row, schema, order) in last.items():
+        (tmp_path / name).mkdir()
+        chunked_copy(spark, os.path.join(sf0001, f"prediction_{name}.parquet"), str(tmp_path / name), 1 if name == ahead else 4, order)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def start(available_now):
+        return unanswered.unanswered_requests(spark, str(tmp_path / "requests"), str(tmp_path / "responses"), out, ck,
+                                              max_files_per_trigger=1, available_now=available_now)
+
+    run_in_two_legs(start)
+    for name, (row, schema, _) in last.items():
+        pq.write_table(spark.createDataFrame([row], schema).toArrow(), str(tmp_path / name / "part-9999.parquet"))
+    start(True).awaitTermination()
+    want = duck(sf0001, oracles.sql("unanswered_requests"))
+    a, b = differences(spark.read.schema(unanswered.UNANSWERED).parquet(out).toPandas(), want)
+    assert len(want) > 20 and not a and not b
