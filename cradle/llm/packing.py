@@ -1,8 +1,8 @@
-"""Token sequences in which every source keeps its share of the corpus.
+"""Token sequences that mix the sources in target proportions.
 
 Each source is a queue of its documents' tokens. A sequence visits the queues in turn and takes what
-each is due: its share of the sequence plus what earlier sequences left it short of. The credit that
-a queue has had after any sequence follows from the totals alone, so tasks fill their own parts of
+each is due: its target part of the sequence plus what earlier sequences left it short of. The credit that
+a queue has had after any sequence follows from totals and targets alone, so tasks fill their own parts of
 the sequences without waiting for each other.
 
 A source that is due only a few tokens a sequence waits until a whole stretch of them is due. Such
@@ -15,6 +15,7 @@ import json
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -124,36 +125,36 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     return docs.mapInArrow(encoded, "part int, doc_id long, source string, before long, n long, ids binary")
 
 
-class Plan:
-    """How sequences of ``size`` tokens are dealt to queues with these totals, in queue order.
+class Stage:
+    """How the tokens of one stage of the mixture are dealt to sequences, in queue order.
 
-    The first sequence takes what doesn't fill a whole one. Whole numbers only, so every task finds
-    the same limits, and a queue's takings never miss its due by more than a token. Only the first
-    queue may be due less than two tokens a sequence.
+    A stage follows ``base`` tokens of earlier ones and holds ``totals`` tokens of each queue. Every
+    sequence gets the same proportions of them. Whole numbers only, so every task finds the same
+    limits, and a queue's takings never miss its due by more than a token. Only the first queue may
+    be due less than two tokens a sequence.
     """
 
-    def __init__(self, totals: list[int], size: int):
-        self.size, self.total = size, sum(totals)
+    def __init__(self, totals: list[int], base: int, size: int, short: int):
+        self.size, self.base, self.short, self.total = size, base, short, sum(totals)
         self.sums = [0]
         for n in totals:
             self.sums.append(self.sums[-1] + n)
-        self.short = self.total % size
 
-    def done(self, sequence: int) -> int:
-        """Tokens in all sequences before this one."""
+    def begin(self, sequence: int) -> int:
+        """Tokens of all stages in the sequences before this one."""
         full = self.size * sequence
         return full if not self.short else max(0, full - self.size + self.short)
 
     def taken(self, queue: int, sequence: int) -> tuple[int, int]:
         """What this queue, and all queues before it, have given to the sequences before this one."""
-        done = self.done(sequence)
+        done = min(max(self.begin(sequence) - self.base, 0), self.total)
         low, high = (done * self.sums[queue + i] // self.total for i in (0, 1))
         return high - low, low
 
     def near(self, queue: int, at: int) -> int:
         """A sequence shortly before the one that takes this token of a queue, or that one."""
         done = (at + 1) * self.total // (self.sums[queue + 1] - self.sums[queue])
-        return max(0, done // self.size - 2)
+        return max(0, (self.base + done) // self.size - 2)
 
     def pieces(self, queue: int, start: int, n: int) -> Iterator[tuple[int, int, int, int]]:
         """Cut n tokens from ``start`` of a queue: first token, length, sequence and offset there."""
@@ -164,22 +165,63 @@ class Plan:
             if last > at:
                 first, ahead = self.taken(queue, sequence)
                 length = min(last, start + n) - at
-                yield at - start, length, sequence, later - ahead + at - first
+                # Earlier stages may hold the beginning of the sequence.
+                held = max(0, self.base - self.begin(sequence))
+                yield at - start, length, sequence, held + later - ahead + at - first
                 at += length
                 sequence = max(sequence, self.near(queue, at) - 1)
             sequence += 1
 
 
-def queues(totals: DataFrame, share: float) -> tuple[list[int], dict[str | None, int]]:
-    """Queue totals, the first for all small sources, and the queue of each large source.
+class Plan:
+    """How sequences of ``size`` tokens are filled from queues with these totals.
 
-    ``totals`` has (source, n). A source is large from ``share`` of all tokens on, so at most
-    1 / share of them reach the driver.
+    ``weights`` are the queues' target proportions; their own totals by default. When a queue runs out,
+    a new stage begins, in which the others share its part in proportion to their weights. Queues with
+    weight 0 wait until all others have run out. The first sequence takes what doesn't fill a whole one.
     """
-    total = totals.agg(F.sum("n")).first()[0] or 0
-    large = totals.filter(F.col("n") >= total * share).orderBy("source").collect()
+
+    def __init__(self, totals: list[int], size: int, weights: list[Fraction] | None = None):
+        weights = [Fraction(n) for n in totals] if weights is None else weights
+        given, base, self.stages = [0] * len(totals), 0, []
+        # When each queue runs out, if a unit of time takes its weight in tokens.
+        ends = sorted({n / w for n, w in zip(totals, weights) if n and w})
+        for end in [*ends, None]:
+            upto = [n if end is None or (w and n / w <= end) else int(w * end) for n, w in zip(totals, weights)]
+            parts = [b - a for a, b in zip(given, upto)]
+            if any(parts):
+                self.stages.append((given, upto, Stage(parts, base, size, sum(totals) % size)))
+            given, base = upto, base + sum(parts)
+
+    def pieces(self, queue: int, start: int, n: int) -> Iterator[tuple[int, int, int, int]]:
+        """Cut n tokens from ``start`` of a queue: first token, length, sequence and offset there."""
+        for given, upto, stage in self.stages:
+            low, high = max(start, given[queue]), min(start + n, upto[queue])
+            if low < high:
+                for first, *rest in stage.pieces(queue, low - given[queue], high - low):
+                    yield (first + low - start, *rest)
+
+
+def queues(totals: DataFrame, share: float, targets: dict[str | None, float]) -> tuple[list[int], list[Fraction], dict[str | None, int]]:
+    """Queue totals and weights, the first for all small sources, and the queue of each other source.
+
+    ``totals`` has (source, n). Sources with a target have queues of their own. Of the others, those
+    from ``share`` of a sequence on do too, so at most 1 / share of them reach the driver.
+    """
+    if any(t < share for t in targets.values()) or sum(targets.values()) > 1 + 1e-9:
+        raise ValueError(f"targets must be at least {share} each and 1 at most together")
+    rest = max(Fraction(0), 1 - sum((Fraction(str(t)) for t in targets.values()), Fraction(0)))
+    named = F.lit(False)
+    for name in targets:
+        named = named | F.col("source").eqNullSafe(F.lit(name))
+    free = totals.filter(~named)
+    total = free.agg(F.sum("n")).first()[0] or 0
+    large = free.filter(F.col("n") >= total * share / float(rest or 1)).orderBy("source").collect()
+    wanted = totals.filter(named).orderBy("source").collect()
     sizes = [r.n for r in large]
-    return [total - sum(sizes), *sizes], {r.source: i + 1 for i, r in enumerate(large)}
+    sizes = [total - sum(sizes), *sizes]
+    weights = [rest * n / total if total else Fraction(0) for n in sizes] + [Fraction(str(targets[r.source])) for r in wanted]
+    return sizes + [r.n for r in wanted], weights, {r.source: i + 1 for i, r in enumerate(large + wanted)}
 
 
 def _take_turns(rows: DataFrame, stretch: int, total: int) -> DataFrame:
@@ -194,30 +236,36 @@ def _take_turns(rows: DataFrame, stretch: int, total: int) -> DataFrame:
     cut = (cut.withColumn("start", F.greatest(turn * stretch - F.col("first"), F.lit(0)))
            .withColumn("length", F.least((turn + 1) * stretch - F.col("first"), F.col("n")) - F.col("start"))
            .withColumn("time", (turn + phase) / count).withColumn("group", F.floor(F.col("time") * groups)))
-    ahead, held = 0, []
-    for r in cut.groupBy("group").agg(F.sum("length").alias("n")).orderBy("group").collect():
-        held.append((r.group, ahead))
-        ahead += r.n
+    # A row for each group: the tokens of earlier groups come first.
+    sums = cut.groupBy("group").agg(F.sum("length").alias("n"))
+    starts = sums.select("group", F.coalesce(F.sum("n").over(Window.orderBy("group").rowsBetween(
+        Window.unboundedPreceding, -1)), F.lit(0)).alias("ahead"))
     before = Window.partitionBy("group").orderBy("time", "source", F.col("first") + F.col("start")).rowsBetween(Window.unboundedPreceding, -1)
     ids = F.substring("ids", (4 * F.col("start") + 1).cast("int"), (4 * F.col("length")).cast("int"))
     placed = cut.withColumn("ids", ids).withColumn("place", F.coalesce(F.sum("length").over(before), F.lit(0)))
-    starts = rows.sparkSession.createDataFrame(held, "group long, ahead long")
-    return placed.join(F.broadcast(starts), "group").withColumn("first", F.col("place") + F.col("ahead"))
+    return placed.join(starts, "group").withColumn("first", F.col("place") + F.col("ahead"))
 
 
-def pack(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: int = 1, with_ids: bool = False) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: int = 1, with_ids: bool = False,
+         targets: dict[str | None, float] | None = None) -> DataFrame:
     """Pack all documents (doc_id, text, source) into sequences of ``size`` tokens.
 
-    Returns a row for each piece of a document. Only the first sequence can hold fewer tokens. Every
-    sequence mixes the sources in the corpus' own proportions; a source below LEAST_SHARE takes its turn
-    whenever a stretch of its tokens is due. A null text counts as empty and still
-    gives its end token; a null source is a source. An empty table gives no pieces.
+    Returns a row for each piece of a document. Only the first sequence can hold fewer tokens.
+    ``targets`` gives sources their parts of every sequence, such as {"books": 0.3}; the other sources
+    share the rest in the corpus' own proportions, or follow at the end if nothing is left for them.
+    When a source runs out, the others share its part. Without targets, every source lasts to the end.
+    A source without target that is due less than LEAST_SHARE of a sequence takes its turn whenever a
+    stretch of its tokens is due.
+
+    A null text counts as empty and still gives its end token; a null source is a source. Very long
+    texts are cut like any other, rows with the same doc_id are packed one by one, and other columns
+    are ignored. An empty table gives no pieces.
     """
     staged = Staged(tokenize(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"),
                                          F.col("source").cast("string")), tokenizer, end_id), "ids")
     parts = staged.df.groupBy("source", "part").agg(F.sum("n").alias("n"))
     share = max(LEAST_SHARE, 2 / size)
-    sizes, names = queues(parts.groupBy("source").agg(F.sum("n").alias("n")), share)
+    sizes, weights, names = queues(parts.groupBy("source").agg(F.sum("n").alias("n")), share, targets or {})
     queue = F.lit(0)
     for name, i in names.items():
         queue = F.when(F.col("source").eqNullSafe(F.lit(name)), i).otherwise(queue)
@@ -232,7 +280,7 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: int = 1, wit
     dealt = rows.filter("queue > 0").withColumn("start", F.lit(0).cast("long")).withColumn("length", F.col("n")).select(columns)
     if sizes[0]:
         dealt = dealt.unionByName(_take_turns(rows.filter("queue = 0"), int(size * share), sizes[0]).select(columns))
-    return dealt.mapInArrow(_cutter(Plan(sizes, size), with_ids), PIECES)
+    return dealt.mapInArrow(_cutter(Plan(sizes, size, weights), with_ids), PIECES)
 
 
 def _cutter(plan: Plan, with_ids: bool) -> Callable:

@@ -252,6 +252,45 @@ def test_packing_spreads_small_sources(spark, monkeypatch, hot, group):
         assert all(abs(held[s] - done * n / total.total()) <= 8 for s, n in total.items())
 
 
+@pytest.mark.parametrize("targets", [{"s0": 0.5, "s1": 0.25}, {None: 0.1, "s2": 0.9}, {"s3": 1.0, "absent": 0.0}, {"s0": 0.7, "absent": 0.3}])
+def test_packing_to_target_proportions(spark, targets):
+    """Made-up words from four sources and an unnamed one. A sequence keeps the targets until a source runs out."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    source = lambda doc: f"s{doc % 5}" if doc % 5 < 4 else None
+    rows = [(i, "the " * (20 + 40 * (i % 5) + i % 7), source(i)) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    if 0.0 in targets.values():
+        with pytest.raises(ValueError):
+            packing.pack(docs, path, size=128, targets=targets)
+        return
+    got = packing.pack(docs, path, size=128, with_ids=True, targets=targets).collect()
+    tokens, held = defaultdict(set), defaultdict(Counter)
+    places = Counter((r.sequence_id, r.offset + i) for r in got for i in range(r.length))
+    left = Counter()
+    for r in got:
+        tokens[r.doc_id] |= set(range(r.start, r.start + r.length))
+        held[r.sequence_id][source(r.doc_id)] += r.length
+        left[source(r.doc_id)] += r.length
+    assert {d: len(t) for d, t in tokens.items()} == {i: len(t.split()) + 1 for i, t, _ in rows}
+    total = Counter(left)
+    assert max(places.values()) == 1 and len(places) == total.total()
+    assert sorted(held) == list(range(len(held))) and all(h.total() == 128 for s, h in held.items() if s)
+    rest, others = 1 - sum(targets.values()), sum(n for s, n in total.items() if s not in targets)
+    weight = {s: targets.get(s, rest * n / others if others else 0) for s, n in total.items()}
+    mixed = 0
+    for number in range(len(held)):
+        size, going = held[number].total(), {s for s in total if left[s] > 0}
+        left -= held[number]
+        # Sources that nothing was left for follow in their own proportions.
+        due = weight if any(weight[s] > 1e-9 for s in going) else total
+        share = sum(due[s] for s in going)
+        # Sequences in which a source runs out hold two mixtures.
+        if all(left[s] > 2 for s in going if due[s] > 1e-9):
+            mixed += 1
+            assert all(abs(held[number][s] - size * due[s] / share) <= 2 for s in going)
+    assert mixed > len(held) / 3
+
+
 def test_sentencepiece_parity(spark, texts):
     import sentencepiece
 
