@@ -132,7 +132,7 @@ class Codec:
         inner = build_tokenizer(self.model)
         inner.normalizer = None
         self.parts = PartIds(lambda parts: side_by_side(inner.encode_batch_fast(
-            [p.decode().replace(" ", SPACE) for p in parts], add_special_tokens=False)))
+            [p.decode().replace(" ", SPACE) for p in parts], add_special_tokens=False)), limit=32 << 20)
         pieces = [p for p, _, kind in self.model.pieces if kind in (NORMAL, USER)]
         self.whole = any(SPACE in p.lstrip(SPACE) for p in pieces)
         self.lines = not any("\n" in p for p in pieces)
@@ -198,6 +198,19 @@ class Codec:
 _codecs: dict[str, Codec] = {}
 
 
+def codec(path: str) -> Codec:
+    """The codec of a model file, built once in each process.
+
+    Tasks must call this by name: a function sent to a task along with ``_codecs`` would get a copy of it,
+    and build a codec in every task.
+    """
+    if path not in _codecs:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        with open(path, "rb") as file:
+            _codecs[path] = Codec(file.read())
+    return _codecs[path]
+
+
 def encode_texts(docs: DataFrame, model_path: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Ids of every whole text, and whether decoding them gives the text back.
 
@@ -206,19 +219,19 @@ def encode_texts(docs: DataFrame, model_path: str, doc_id: str = "doc_id", text:
     holds the space marker itself. Every machine needs the model file at ``model_path``.
     """
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "true"
-        if model_path not in _codecs:
-            with open(model_path, "rb") as file:
-                _codecs[model_path] = Codec(file.read())
-        codec = _codecs[model_path]
-        for batch in batches:
-            texts = batch["text"].fill_null("")
-            ids, counts = codec.encode(texts)
-            ends = np.concatenate([[0], np.cumsum(counts)])
-            restored = codec.restored(texts, ids, ends)
-            lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids.astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(counts, pa.int64()), lists, pa.array(restored, pa.bool_())],
-                                             ["doc_id", "n_tokens", "ids", "restored"])
+        own = codec(model_path)
+        try:
+            for batch in batches:
+                texts = batch["text"].fill_null("")
+                ids, counts = own.encode(texts)
+                ends = np.concatenate([[0], np.cumsum(counts)])
+                restored = own.restored(texts, ids, ends)
+                lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids.astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(counts, pa.int64()), lists, pa.array(restored, pa.bool_())],
+                                                 ["doc_id", "n_tokens", "ids", "restored"])
+        finally:
+            # The worker process outlives the task, and other jobs share its memory.
+            own.parts.clear()
 
     small_batches(docs.sparkSession, 4)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
