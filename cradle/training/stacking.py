@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cradle.training.auto import SparkModel, estimator, feature_stages
 from cradle.training.encoding import FEATURES, LABEL
+from cradle.training.merging import WEIGHT
 
 MEMBERS = {
     "linear": {"regParam": 0.001},
@@ -40,7 +41,7 @@ def _fit_members(rows: DataFrame, seed: int) -> list:
     """Fitted stages: shared features, then one regressor per family."""
     rows = rows.select(LABEL, *FEATURES)
     features = Pipeline(stages=feature_stages()).fit(rows)
-    encoded = features.transform(rows).select(LABEL, "features").persist()
+    encoded = features.transform(rows).select(LABEL, F.lit(1.0).alias(WEIGHT), "features").persist()
     try:
         return [*features.stages, *[estimator(f, s, seed).setPredictionCol(member_column(f)).fit(encoded)
                                     for f, s in MEMBERS.items()]]
