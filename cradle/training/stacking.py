@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cradle.training.auto import SparkModel, estimator, feature_stages
 from cradle.training.encoding import FEATURES, LABEL
-from cradle.training.merging import WEIGHT
+from cradle.training.merging import PAIRS, WEIGHT, merged
 
 MEMBERS = {
     "linear": {"regParam": 0.001},
@@ -39,9 +39,8 @@ def member_column(family: str) -> str:
 
 def _fit_members(rows: DataFrame, seed: int) -> list:
     """Fitted stages: shared features, then one regressor per family."""
-    rows = rows.select(LABEL, *FEATURES)
     features = Pipeline(stages=feature_stages()).fit(rows)
-    encoded = features.transform(rows).select(LABEL, F.lit(1.0).alias(WEIGHT), "features").persist()
+    encoded = features.transform(rows).select(LABEL, WEIGHT, "features").persist()
     try:
         return [*features.stages, *[estimator(f, s, seed).setPredictionCol(member_column(f)).fit(encoded)
                                     for f, s in MEMBERS.items()]]
@@ -69,21 +68,26 @@ def non_negative_weights(products: np.ndarray, with_label: np.ndarray) -> np.nda
 def fit(train: DataFrame, folds: int = 5, seed: int = 11, parallelism: int = 4) -> Stack:
     """Fit the stack on ``train``, whose rows with equal ``record_id`` share a fold.
 
-    Only sums of products reach the driver. Needs records in at least two folds.
+    Records with equal features and fold are merged once, for all fits. Only sums of products reach
+    the driver. Needs records in at least two folds.
     """
     fold = F.pmod(F.xxhash64(F.col("record_id").cast("string"), F.lit(seed)), F.lit(folds))
-    train = train.select(LABEL, *FEATURES, fold.alias("fold"))
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        whole = pool.submit(_fit_members, train, seed)
+    train = merged(train.select(LABEL, *FEATURES, fold.alias("fold")), "fold", pairs=max(1, PAIRS // folds)).persist()
+    try:
         present = sorted(r.fold for r in train.select("fold").distinct().collect())
         if len(present) < 2:
             raise ValueError("the rows lie in fewer than two folds")
-        others = list(pool.map(lambda k: _fit_members(train.where(F.col("fold") != k), seed), present))
-    columns = [member_column(f) for f in MEMBERS]
-    unseen = reduce(DataFrame.unionByName, [
-        PipelineModel(stages).transform(train.where(F.col("fold") == k)).select(LABEL, *columns) for k, stages in zip(present, others)])
-    names = [*columns, LABEL]
-    sums = unseen.agg(F.count(F.lit(1)), *[F.sum(F.col(a) * F.col(b)) for a in names for b in names]).first()
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            whole = pool.submit(_fit_members, train, seed)
+            others = list(pool.map(lambda k: _fit_members(train.where(F.col("fold") != k), seed), present))
+            whole = whole.result()
+        columns = [member_column(f) for f in MEMBERS]
+        unseen = reduce(DataFrame.unionByName, [
+            PipelineModel(stages).transform(train.where(F.col("fold") == k)).select(LABEL, WEIGHT, *columns) for k, stages in zip(present, others)])
+        names = [*columns, LABEL]
+        sums = unseen.agg(F.sum(WEIGHT), *[F.sum(F.col(WEIGHT) * F.col(a) * F.col(b)) for a in names for b in names]).first()
+    finally:
+        train.unpersist()
     n, products = sums[0], np.array(sums[1:], float).reshape(len(names), len(names))
     weights = non_negative_weights(products[:-1, :-1], products[:-1, -1])
 
@@ -94,5 +98,5 @@ def fit(train: DataFrame, folds: int = 5, seed: int = 11, parallelism: int = 4)
     total = " + ".join(f"{w!r}D * `{c}`" for w, c in zip(weights.tolist(), columns))
     added = SQLTransformer(statement=f"SELECT *, {total} AS prediction FROM __THIS__")
     errors = {f: rmse(unit) for f, unit in zip(MEMBERS, np.eye(len(MEMBERS)))}
-    return Stack(SparkModel(PipelineModel([*whole.result(), added])), dict(zip(MEMBERS, weights.tolist())),
+    return Stack(SparkModel(PipelineModel([*whole, added])), dict(zip(MEMBERS, weights.tolist())),
                  {**errors, "stack": rmse(weights)})
