@@ -35,16 +35,35 @@ GROUP_TOKENS = 1 << 22
 PIECES = ("doc_id long, start long, length long, ids binary, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
 
-_encoders: dict[str, PartIds] = {}
+_encoders: dict[str, tuple[PartIds, Callable[[np.ndarray], np.ndarray]]] = {}
 
 LETTERS = np.zeros(256, bool)
 LETTERS[65:91] = LETTERS[97:123] = True
 #: Signs that these tokenizers never join with a letter before them.
-SIGNS = np.isin(np.arange(256), list(b".,;:!?)"))
+SIGNS = np.isin(np.arange(256), list(b".,;:!?)#$%&*"))
+#: Second bytes of the letters from U+00C0 to U+00FF, whose first byte is 0xC3; two signs stand among them.
+ACCENTED = np.isin(np.arange(256), [b for b in range(0x80, 0xC0) if b not in (0x97, 0xB7)])
 
 
-def word_encoder(path: str) -> PartIds:
-    """Encoder for a tokenizer file whose tokenizer drops white space; kept between batches."""
+def lower_case(raw: np.ndarray, special: list[bytes]) -> np.ndarray:
+    """Texts with small ASCII letters, or as they are if one of the ``special`` tokens stands in them in any case.
+
+    A letter before another kind of character stays: an accent may join a small letter, but not a capital.
+    """
+    data = raw.tobytes().lower()
+    if any(token in data for token in special):
+        return raw
+    out = np.frombuffer(data, np.uint8).copy()
+    before = np.flatnonzero(raw[1:] >= 0x80)
+    out[before] = raw[before]
+    return out
+
+
+def word_encoder(path: str) -> tuple[PartIds, Callable[[np.ndarray], np.ndarray]]:
+    """Encoder for a tokenizer file whose tokenizer drops white space, and what makes more words of a text alike.
+
+    Both are kept between batches.
+    """
     if path not in _encoders:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
@@ -54,40 +73,54 @@ def word_encoder(path: str) -> PartIds:
         ascii_text = "".join(map(chr, range(33, 127)))
         lowers = full.normalizer is not None and full.normalizer.normalize_str(ascii_text) == ascii_text.lower()
         # Words of letters go in by the hundred where the last piece of each word can be told.
-        suffix = json.loads(full.to_str())["model"].get("end_of_word_suffix")
+        spec = json.loads(full.to_str())
+        suffix = spec["model"].get("end_of_word_suffix")
         last = np.zeros(full.get_vocab_size(), bool)
-        last[[i for p, i in full.get_vocab().items() if suffix and p.endswith(suffix)]] = lowers
+        last[[i for p, i in full.get_vocab().items() if suffix and p.endswith(suffix)]] = True
+        # A tokenizer that works on bytes has pieces for the letters of every script.
+        every_script = bool(suffix) and "ByteLevel" in json.dumps(spec["pre_tokenizer"])
         if lowers:
             plain.normalizer = None
 
-        def together(words: list[bytes]) -> tuple[np.ndarray, np.ndarray] | None:
-            texts = [b" ".join(words[i:i + 100]).lower().decode() for i in range(0, len(words), 100)]
-            ids, _ = side_by_side(plain.encode_batch_fast(texts, add_special_tokens=False))
+        def letters(word: bytes) -> bool:
+            text = word.decode()
+            return text.isalpha() and text.lower().isalpha()
+
+        def apart(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+            return side_by_side(full.encode_batch_fast([w.decode() for w in words], add_special_tokens=False))
+
+        def together(words: list[bytes], tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
+            texts = [b" ".join(words[i:i + 100]).decode() for i in range(0, len(words), 100)]
+            ids, _ = side_by_side(tokenizer.encode_batch_fast(texts, add_special_tokens=False))
             ends = np.flatnonzero(last[ids]) + 1
-            return (ids, np.diff(ends, prepend=0)) if len(ends) == len(words) and (not words or ends[-1] == len(ids)) else None
+            whole = len(ends) == len(words) and (not words or ends[-1] == len(ids))
+            return (ids, np.diff(ends, prepend=0)) if whole else apart(words)
 
         def encode(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-            simple = np.fromiter((w.isalpha() for w in words), bool, len(words))
-            found = together([w for w, own in zip(words, simple) if own])
-            if found is None:
-                simple[:] = False
-                found = np.zeros(0, np.uint32), np.zeros(0, np.int64)
-            rest = side_by_side(full.encode_batch_fast([w.decode() for w, own in zip(words, simple) if not own], add_special_tokens=False))
-            sizes, starts = np.zeros((2, len(words)), np.int64)
-            sizes[simple], sizes[~simple] = found[1], rest[1]
-            starts[simple] = np.cumsum(found[1]) - found[1]
-            starts[~simple] = len(found[0]) + np.cumsum(rest[1]) - rest[1]
-            return np.concatenate([found[0], rest[0]])[ragged(starts, sizes)], sizes
-
-        _encoders[path] = PartIds(encode)
+            kinds: tuple[list[int], ...] = ([], [], [])
+            for i, w in enumerate(words):
+                kinds[0 if lowers and suffix and w.isalpha() else 1 if every_script and letters(w) else 2].append(i)
+            simple, foreign, rest = ([words[i] for i in kind] for kind in kinds)
+            found = together([w.lower() for w in simple], plain), together(foreign, full), apart(rest)
+            ids, counts = (np.concatenate(x) for x in zip(*found))
+            order = np.argsort(np.concatenate([np.array(kind, np.int64) for kind in kinds]))
+            return ids[ragged((np.cumsum(counts) - counts)[order], counts[order])], counts[order]
+
+        special = [x["content"].encode().lower() for x in spec["added_tokens"]]
+        _encoders[path] = PartIds(encode), (lambda raw: lower_case(raw, special)) if lowers else (lambda raw: raw)
     return _encoders[path]
 
 
-def word_ids(encode: PartIds, raw: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_ids(encoder: tuple[PartIds, Callable[[np.ndarray], np.ndarray]], raw: np.ndarray,
+             ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Ids of texts that lie one after the other, and how many each has."""
+    encode, alike = encoder
+    raw = alike(raw)
     solid = ~SPACES[raw]
+    letter = LETTERS[raw]
+    letter[1:] |= (raw[:-1] == 0xC3) & ACCENTED[raw[1:]]
     new = solid.copy()
-    new[1:] &= ~solid[:-1] | (SIGNS[raw[1:]] & LETTERS[raw[:-1]])
+    new[1:] &= ~solid[:-1] | (SIGNS[raw[1:]] & letter[:-1])
     # Without the spaces, parts lie side by side and words look the same whatever follows them.
     parts, before = cut(raw[solid], np.concatenate([[0], np.cumsum(solid)])[ends], new[solid])
     ids, sizes, _ = encode(parts)
@@ -104,9 +137,9 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
                         ("before", pa.int64()), ("n", pa.int64()), ("ids", pa.binary())])
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, seen, encode = TaskContext.get().partitionId(), {}, word_encoder(tokenizer)
+        part, seen, encoder = TaskContext.get().partitionId(), {}, word_encoder(tokenizer)
         for batch in batches:
-            found = [word_ids(encode, raw, ends) for _, _, raw, ends in steps(batch["text"])]
+            found = [word_ids(encoder, raw, ends) for _, _, raw, ends in steps(batch["text"])]
             ids, counts = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.uint32), np.zeros(0, np.int64))
             ends = np.cumsum(counts)
             ids = np.insert(ids, ends, end_id).astype("<u4")

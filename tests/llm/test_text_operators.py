@@ -189,6 +189,44 @@ def test_large_groups_leave_the_other_shards_even(spark, copies):
     assert rest[len(full) + 1] > 0.9 * rest[-1]
 
 
+def word_tokenizer():
+    """The given tokenizer, the encoder made from its file, and a function that encodes texts by words."""
+    import numpy as np
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    packing._encoders.pop(path, None)
+    encoder = packing.word_encoder(path)
+
+    def by_words(some):
+        found = []
+        for _, _, raw, ends in packing.steps(pa.array(some)):
+            ids, counts = packing.word_ids(encoder, raw, ends)
+            found += [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])]
+        return found
+
+    return Tokenizer.from_file(path), encoder[0], by_words
+
+
+def test_words_give_the_ids_of_whole_texts():
+    """Texts made up for the test: capitals before accents, signs after letters, special tokens in any case."""
+    pick = random.Random(8)
+    parts = ["a", "E", "H", "T", "I", "the", "The", "é", "É", "ñ", "ß", "İ", "Σ", "ς", "×", "÷", "Ж", "日", "ǰ", "\u0301", "\u0331", "\u0307",
+             "\u030c", "’", "'s", "'T", "$", "$$$", "#", "%", "&&&", "***", ".", ",", ";", "!", "(", ")", "|", "<", ">", "7", "12", "½", "🙂", " ", " ", "\n"]
+    for special in ([], ["<|endoftext|>"], ["<|EndOfText|>", "x<|startoftext|>y"]):
+        texts = ["".join(pick.choices(parts + special, k=pick.randint(0, 25))) for _ in range(3000)]
+        full, _, by_words = word_tokenizer()
+        assert by_words(texts) == [full.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_alike_words_are_encoded_once():
+    full, memory, by_words = word_tokenizer()
+    texts = ["Größe größe größe$$$ größe, GRößE***", "word Word WORD word### word&&&"]
+    assert by_words(texts) == [full.encode(t, add_special_tokens=False).ids for t in texts]
+    assert len([w for w in memory.at if w[:1].isalpha()]) <= 3
+
+
 def test_packing_round_trip_and_proportions(spark, texts):
     from tokenizers import Tokenizer
 
