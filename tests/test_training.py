@@ -118,6 +118,52 @@ def test_synchronous_steps_equal_steps_on_joined_batches(spark):
     assert loss(again[0]) < loss(wd.initial_parameters(encoding.width, small))
 
 
+def test_training_ends_where_the_validation_error_stays(spark):
+    """Every row is learned from at least once, and a falling error lets all passes happen."""
+    train = prepared_sample(spark, n=600)
+    looks = []
+
+    def fit(errors=None, passes=3):
+        looks.clear()
+        given = errors and (lambda model: looks.append(model.theta) or errors[len(looks) - 1])
+        params = wd.WideDeepParams(hidden=(8, 4), passes=passes, batch_size=16)
+        return wd.fit(train, params, partitions=2, stretches=3, error=given).theta
+
+    assert np.array_equal(fit([2.0] * 9), fit(passes=1))
+    assert len({tuple(fit([2.0] * 9)), *map(tuple, looks)}) == 3
+    assert np.array_equal(fit([3.0, 2.9, 2.8, 2.7, 2.7, 2.6]), looks[4]) and len(looks) == 5
+    assert np.array_equal(fit([9.0 - i for i in range(9)]), fit())
+
+
+def test_large_tables_are_validated_within_a_pass(spark):
+    from cradle.plans.training import network_input
+
+    df = prepared_sample(spark, n=900)
+    encoding = fit_encoding(df.where("data_split = 'TRAIN'"))
+    with network_input(spark, df, encoding) as small:
+        assert small["stretches"] == 1 and small["error"] is None
+    with network_input(spark, df, encoding, stretch_rows=200) as large:
+        seen = large["rows"].groupBy("stretch").count().collect()
+        assert len(seen) == large["stretches"] > 1
+        assert sum(r["count"] for r in seen) == df.where("data_split = 'TRAIN'").count()
+        model = wd.fit(df, wd.WideDeepParams(hidden=(8, 4)), **large)
+        e = F.col("weight_pounds") - F.col("prediction")
+        plain = model.transform(df.where("data_split = 'VALIDATE'")).agg(F.sqrt(F.avg(e * e))).first()[0]
+        assert large["error"](model) == pytest.approx(plain, rel=1e-9)
+
+
+def test_rows_with_equal_features_are_scored_once(spark, monkeypatch):
+    df = prepared_sample(spark, n=300)
+    model = wd.fit(df, wd.WideDeepParams(hidden=(8, 4), passes=1), partitions=2)
+    pdf = df.toPandas()[list(FEATURES)]
+    whole = wd.forward(model.theta, model.encoding.matrix(pdf), (8, 4)) + model.encoding.label_mean
+    sizes, forward = [], wd.forward
+    monkeypatch.setattr(wd, "forward", lambda theta, x, hidden: sizes.append(len(x)) or forward(theta, x, hidden))
+    twice = pd.concat([pdf, pdf[::-1]])
+    assert np.allclose(model.predict_frame(twice), np.concatenate([whole, whole[::-1]]), atol=1e-12)
+    assert sizes == [len(pdf.drop_duplicates())]
+
+
 def test_a_number_can_be_declared_a_category(spark):
     """Effects that no straight line fits are learned from single ages."""
     df = prepared_sample(spark).withColumn("weight_pounds", F.when(F.col("mother_age") % 2 == 0, 5.0).otherwise(8.0))
