@@ -14,6 +14,7 @@ from cradle.functions.serving import reference_model, reference_terms
 from cradle.operators.attribution import (
     additive_contributions,
     attribute_rows,
+    baseline_values,
     exact_weights,
     permutation_weights,
 )
@@ -205,6 +206,20 @@ BASELINE = {"is_male": "false", "mother_age": 28.0, "plurality_category": "Singl
             "gestation_weeks": 39.0, "cigarette_use_str": "false", "alcohol_use_str": "false"}
 
 
+def test_baseline_reads_its_rows_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(_):
+        read.add(1)
+        return True
+
+    rows = requests_sample(spark).where(counted("request_id"))
+    assert baseline_values(rows) == {"mother_age": 26.25, "gestation_weeks": 37.5, "is_male": "false",
+                                     "plurality_category": "Twins(2)", "cigarette_use_str": "false", "alcohol_use_str": "Unknown"}
+    assert read.value == 4
+
+
 def interacting_model(df):
     """Reference model plus an interaction of age and gestation."""
     p = reference_model() + (F.col("mother_age") - 28) * (F.col("gestation_weeks") - 39) / 100
